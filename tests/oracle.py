@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,8 +34,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        return v.replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
@@ -69,13 +70,12 @@ def rows_of_spark(df):
 
 
 def rows_of_sql(con, sql, cols):
-    res = con.execute(sql).fetchdf()
-    missing = [c for c in cols if c not in res.columns]
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    missing = [c for c in cols if c not in names]
     assert not missing, f"SQL lacks columns {missing}"
-    out = []
-    for rec in res[cols].itertuples(index=False):
-        out.append(tuple(None if (not isinstance(v, (list, tuple, np.ndarray, bytes)) and pd.isna(v)) else _norm(v) for v in rec))
-    return out
+    idx = [names.index(c) for c in cols]
+    return [tuple(_norm(rec[i]) for i in idx) for rec in cur.fetchall()]
 
 
 def assert_same(df, con, sql, tol=1e-6):
