@@ -415,3 +415,8 @@ SELECT runs.run_id,
   coalesce(r.saved_epochs, []) AS saved_epochs
 FROM runs LEFT JOIN r USING (run_id)
 """
+
+STREAM_SCORE_METRICS_SQL = f"""
+WITH a AS ({ACCURACY_SQL}), c AS ({CROSS_ENTROPY_SQL})
+SELECT a.run_id, a.epoch, a.phase, a.n, a.accuracy, c.cross_entropy FROM a JOIN c USING (run_id, epoch, phase)
+"""
