@@ -214,21 +214,13 @@ def cutmix_plan(
 
         beta = beta_draw(F.col("_h"), F.lit(float(alpha)))
     lam0 = F.least(F.greatest(beta, F.lit(clip[0])), F.lit(clip[1]))
-    r = F.sqrt(F.lit(1.0) - F.col("lam0"))
     cx = F.floor(hex_uniform(F.col("_h"), 16) * width).cast("int")
     cy = F.floor(hex_uniform(F.col("_h"), 24) * height).cast("int")
     applied = hex_uniform(F.col("_h"), 0) < F.lit(prob)
     base = drawn.select("epoch", "batch_id", applied.alias("applied"), lam0.alias("lam0"), cx.alias("cx"), cy.alias("cy"))
-    hw = F.floor(F.floor(F.lit(width) * r) / 2).cast("int")
-    hh = F.floor(F.floor(F.lit(height) * r) / 2).cast("int")
-    boxed = base.select(
-        "*",
-        F.greatest(F.col("cx") - hw, F.lit(0)).alias("x1"),
-        F.greatest(F.col("cy") - hh, F.lit(0)).alias("y1"),
-        F.least(F.col("cx") + hw, F.lit(width)).alias("x2"),
-        F.least(F.col("cy") + hh, F.lit(height)).alias("y2"),
+    boxed = base.select("*", cutmix_box(F.col("lam0"), F.col("cx"), F.col("cy"), width, height).alias("_box")).select(
+        "*", *[F.col(f"_box.{c}").alias(c) for c in ("x1", "y1", "x2", "y2", "lam")]
     )
-    lam = F.lit(1.0) - (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")) / F.lit(float(width * height))
     on = F.col("applied")
     return boxed.select(
         F.col("epoch").cast("int").alias("epoch"),
@@ -236,5 +228,19 @@ def cutmix_plan(
         "applied",
         F.when(on, F.col("lam0")).alias("lam0"),
         *[F.when(on, F.col(c)).cast("int").alias(c) for c in ("cx", "cy", "x1", "y1", "x2", "y2")],
-        F.when(on, lam).alias("lam"),
+        F.when(on, F.col("lam")).alias("lam"),
     )
+
+
+def cutmix_box(lam0, cx, cy, width: int, height: int):
+    """The CutMix box around centre (cx, cy) for a mixing draw lam0, clipped to the
+    image, and lam = 1 - box area / image area (the own-label weight)."""
+    r = F.sqrt(F.lit(1.0) - lam0)
+    hw = F.floor(F.floor(F.lit(width) * r) / 2).cast("int")
+    hh = F.floor(F.floor(F.lit(height) * r) / 2).cast("int")
+    x1 = F.greatest(cx - hw, F.lit(0))
+    y1 = F.greatest(cy - hh, F.lit(0))
+    x2 = F.least(cx + hw, F.lit(width))
+    y2 = F.least(cy + hh, F.lit(height))
+    lam = F.lit(1.0) - (x2 - x1) * (y2 - y1) / F.lit(float(width * height))
+    return F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"), lam.alias("lam"))
