@@ -7,8 +7,12 @@ copy, and applied to whole Arrow batches of preprocessed tensors.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from typing import Callable, Iterator
 
+from pyspark import cloudpickle
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,6 +20,15 @@ from pyspark.sql import functions as F
 
 from facetable.session import ship_package
 
+_MODELS: dict = {}
+
+
+def _loaded(token: str, broadcast):
+    """The network of a broadcast, unpickled once per Python worker."""
+    if token not in _MODELS:
+        _MODELS[token] = pickle.loads(broadcast.value)
+    return _MODELS[token]
+
 
 class SeededConvNet:
     """A small frozen convolutional network with weights drawn from a seed:
@@ -42,17 +55,34 @@ class SeededConvNet:
 
 def extract_features(tensors: DataFrame, network: Callable[[np.ndarray], np.ndarray], model_id: str,
                      key: str = "sample_id") -> DataFrame:
-    """One pooled feature vector per tensor row: (key, model_id, vector array<float>).
+    """One pooled feature vector per tensor row: (key, model_id, vector array<float>)."""
+    return apply_network(tensors, network, model_id, "vector", key)
+
+
+def score_images(tensors: DataFrame, network: Callable[[np.ndarray], np.ndarray], model_id: str,
+                 key: str = "sample_id") -> DataFrame:
+    """Logits of a supplied classifier network for every tensor row, in inference
+    mode, with the predicted class: (key, model_id, logits, pred)."""
+    from facetable.functions.arrays import argmax
+
+    out = apply_network(tensors, network, model_id, "logits", key)
+    return out.select("*", argmax(F.col("logits")).alias("pred"))
+
+
+def apply_network(tensors: DataFrame, network: Callable[[np.ndarray], np.ndarray], model_id: str,
+                  out_col: str, key: str = "sample_id") -> DataFrame:
+    """Run a broadcast network over Arrow batches of (key, size, tensor) rows.
 
-    Rows of one Arrow batch are grouped by tensor side and run through the
-    network together.
+    Rows of one batch are grouped by tensor side and run through the network
+    together; the output is (key, model_id, out_col array<float>).
     """
     spark = tensors.sparkSession
     ship_package(spark)
-    net = spark.sparkContext.broadcast(network)
+    net = spark.sparkContext.broadcast(cloudpickle.dumps(network))
+    token = uuid.uuid4().hex
 
     def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = net.value
+        model = _loaded(token, net)
         for pdf in it:
             if pdf.empty:
                 continue
@@ -65,6 +95,6 @@ def extract_features(tensors: DataFrame, network: Callable[[np.ndarray], np.ndar
                 out = np.asarray(model(batch), dtype=np.float32)
                 for j, i in enumerate(idx):
                     vectors[i] = out[j].tolist()
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "model_id": model_id, "vector": vectors})
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "model_id": model_id, out_col: vectors})
 
-    return tensors.select(key, "size", "tensor").mapInPandas(run, f"{key} string, model_id string, vector array<float>")
+    return tensors.select(key, "size", "tensor").mapInPandas(run, f"{key} string, model_id string, {out_col} array<float>")

@@ -211,9 +211,12 @@ def soft_f1_loss(scores: DataFrame, num_classes: int = NUM_CLASSES, eps: float =
     return agg.select(*by, "n", soft_f1_from_sums(num_classes, eps).alias("soft_f1_loss"))
 
 
-def loss_table(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS) -> DataFrame:
+def loss_table(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
     """n, hits, and the three configurable losses (soft F1, cross-entropy, MSE) of
-    each group in one aggregation pass over row features."""
+    each group in one aggregation pass over row features, plus any `extra`
+    aggregate columns {name: Column} over the same rows (columns label, pred, z,
+    lse and p are available)."""
+    extra = extra or {}
     r = rows.select(
         *by, "label", "pred", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p")
     )
@@ -223,9 +226,10 @@ def loss_table(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float =
         F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("ce"),
         F.avg(mse_row(F.col("z"), F.col("label"), num_classes)).alias("mse"),
         *soft_f1_sums(F.col("p"), F.col("label"), num_classes),
+        *[c.alias(name) for name, c in extra.items()],
     )
     return agg.select(*by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), "ce", "mse",
-                      soft_f1_from_sums(num_classes, eps).alias("soft_f1"))
+                      soft_f1_from_sums(num_classes, eps).alias("soft_f1"), *extra)
 
 
 def choose_loss(loss_name: Column) -> Column:
@@ -237,18 +241,21 @@ def choose_loss(loss_name: Column) -> Column:
     )
 
 
-def evaluate_run(scores: DataFrame, configs: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES) -> DataFrame:
-    """Per run, epoch and phase: n, the run's configured loss, accuracy and macro F1.
+def evaluate_run(scores: DataFrame, configs: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES,
+                 extra=None) -> DataFrame:
+    """Per run, epoch and phase: n, the run's configured loss, accuracy and macro F1,
+    and any user aggregates `extra` ({name: Column}) computed in the same pass.
 
     `configs` is the parsed run configuration table (one row per run); it is
     joined after aggregation, when both sides have one row per run or group.
     """
     rows = row_features(clean_scores(scores))
-    losses = loss_table(rows, by, num_classes)
+    extra = extra or {}
+    losses = loss_table(rows, by, num_classes, extra=extra)
     macro = macro_from_confusion(confusion(rows, by), by).select(*by, "macro_f1")
     cfg = configs.select("run_id", F.col("loss").alias("_loss_name"))
     out = losses.join(macro, by).join(cfg, "run_id", "left")
-    return out.select(*by, "n", choose_loss(F.col("_loss_name")).alias("loss"), "accuracy", "macro_f1")
+    return out.select(*by, "n", choose_loss(F.col("_loss_name")).alias("loss"), "accuracy", "macro_f1", *extra)
 
 
 def per_batch_epoch_metrics(scores: DataFrame, by=GROUP) -> DataFrame:

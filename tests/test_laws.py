@@ -114,3 +114,31 @@ def test_history_literal_run(spark):
     )
     m = H.run_monitor(metrics, cfg).first()
     assert (m["stop_epoch"], m["best_epoch"], m["best_saved_epoch"], m["saved_epochs"]) == (8, 5, 2, [2, 4, 6])
+
+
+def test_evaluate_run_user_aggregates(spark, sf001):
+    from facetable.operators import metrics as M
+
+    ev = R.evaluate_run(spark, sf001)
+    scores = spark.read.parquet(f"{sf001}/scores.parquet")
+    cfg = R.run_config_table(spark, sf001)
+    extra = M.evaluate_run(scores, cfg, extra={"max_lse": F.max("lse")})
+    assert "max_lse" in extra.columns
+    assert extra.count() == ev.count()
+
+
+def test_score_images_with_a_network(spark):
+    import numpy as np
+    from facetable.operators.features import score_images
+
+    class Mean3:
+        """A made-up three-class network: the mean of each colour plane."""
+
+        def __call__(self, batch):
+            return batch.reshape(batch.shape[0], 3, -1).mean(axis=2)
+
+    t = np.zeros((3, 2, 2), np.uint8)
+    t[2] = 200
+    df = spark.createDataFrame([("s", 2, t.tobytes())], "sample_id string, size int, tensor binary")
+    r = score_images(df, Mean3(), "mean3").first()
+    assert r["pred"] == 2 and abs(r["logits"][2] - 200.0) < 1e-6
