@@ -268,19 +268,28 @@ def _train_folder_files(image_files: DataFrame, root: str, tree: str = "train")
     )
 
 
-def resolve_images(expected: DataFrame, image_files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
-    """The first file (byte order) in the person's folder whose name starts with
-    each expected stem, and the number of such candidates.
+def _stem_candidates(expected: DataFrame, files: DataFrame) -> DataFrame:
+    """Files of each person's folder whose name starts with an expected stem.
 
-    An equi-join on the folder with a `startswith` residual; a person has only a
-    handful of files, so the join fans out by at most that much.
+    An inner equi-join on the folder with a `startswith` residual: a person has a
+    handful of files, and when one folder holds a huge number of them the inner
+    join lets adaptive execution split that folder's partition across tasks.
     """
+    return expected.alias("e").join(
+        files.alias("f"), (F.col("e.path") == F.col("f.path")) & F.col("f.file_name").startswith(F.col("e.stem"))
+    )
+
+
+def resolve_images(expected: DataFrame, image_files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+    """The first file (byte order) in the person's folder whose name starts with
+    each expected stem, and the number of such candidates; expected photos with
+    no candidate keep a row with a null file and a zero count."""
     files = _train_folder_files(image_files, root).select("path", "file_name")
-    cand = expected.alias("e").join(
-        files.alias("f"), (F.col("e.path") == F.col("f.path")) & F.col("f.file_name").startswith(F.col("e.stem")), "left"
+    found = _stem_candidates(expected, files).groupBy(F.col("e.path").alias("path"), F.col("e.stem").alias("stem")).agg(
+        F.min("f.file_name").alias("file_name"), F.count(F.lit(1)).alias("n_candidates")
     )
-    return cand.groupBy(F.col("e.path").alias("path"), F.col("e.stem").alias("stem")).agg(
-        F.min("f.file_name").alias("file_name"), F.count("f.file_name").alias("n_candidates")
+    return expected.select("path", "stem").join(found, ["path", "stem"], "left").select(
+        "path", "stem", "file_name", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("long").alias("n_candidates")
     )
 
 
@@ -344,12 +353,10 @@ def oversample_plan(
     people = select_minority(parse_profiles(profiles), min_age).select("path")
     exp = expected_images(people, stems)
     files = _train_folder_files(image_files, root).where(F.col("length") > 0)
-    cand = exp.alias("e").join(
-        files.alias("f"), (F.col("e.path") == F.col("f.path")) & F.col("f.file_name").startswith(F.col("e.stem")), "left"
-    )
-    src = cand.groupBy(F.col("e.path").alias("profile"), F.col("e.stem").alias("stem")).agg(
+    found = _stem_candidates(exp, files).groupBy(F.col("e.path").alias("profile"), F.col("e.stem").alias("stem")).agg(
         F.min(F.struct(F.col("f.file_path"), F.col("f.file_name"))).alias("_s")
     )
+    src = exp.select(F.col("path").alias("profile"), "stem").join(found, ["profile", "stem"], "left")
     vs = F.array(*[F.struct(F.lit(s).alias("variant"), F.lit(t).alias("tree")) for s, t in COPY_VARIANTS])
     rows = src.select("profile", "stem", F.col("_s.file_path").alias("source_path"), F.col("_s.file_name").alias("_name"), F.explode(vs).alias("v"))
     has = F.col("source_path").isNotNull()

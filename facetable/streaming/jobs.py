@@ -68,6 +68,7 @@ def run_incremental(
     result_key: list[str],
     recompute: Callable[[DataFrame, int], DataFrame],
     initial: DataFrame | None = None,
+    raw_buckets: int = 256,
 ) -> None:
     """Consume all available files of `stream`, keeping `<out_dir>/result` current.
 
@@ -79,13 +80,22 @@ def run_incremental(
     if initial is not None and read_current(spark, result) is None:
         merge_by_key(spark, initial.withColumn("_version", F.lit(-1).cast("long")), result, result_key, _newest(result_key))
 
+    def bucket(df: DataFrame):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in touched]), F.lit(raw_buckets)).cast("int")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/raw/batch_id={batch_id}")
-        raw = spark.read.parquet(f"{out_dir}/raw").drop("batch_id")
-        keys = batch.select(*touched).distinct()
+        # Raw rows are stored by a hash bucket of the touched key, so a batch reads
+        # back only the buckets it touches (partition pruning), not all history.
+        batch.withColumn("_bucket", bucket(batch)).write.mode("overwrite").partitionBy("_bucket").parquet(
+            f"{out_dir}/raw/batch_id={batch_id}"
+        )
+        keys = batch.select(*touched).distinct().cache()
+        hit = [r["_b"] for r in keys.select(bucket(keys).alias("_b")).distinct().collect()]
+        raw = spark.read.parquet(f"{out_dir}/raw").where(F.col("_bucket").isin(hit)).drop("batch_id", "_bucket")
         affected = raw.join(keys, touched, "left_semi")
         fresh = recompute(affected, batch_id).withColumn("_version", F.lit(batch_id).cast("long"))
         merge_by_key(spark, fresh, result, result_key, _newest(result_key))
+        keys.unpersist()
 
     q = (
         stream.writeStream.foreachBatch(handle)
