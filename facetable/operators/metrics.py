@@ -65,15 +65,21 @@ def confusion_matrix(scores: DataFrame, by=GROUP) -> DataFrame:
 def per_class_from_confusion(conf: DataFrame, by=GROUP) -> DataFrame:
     """Support, tp, fp, fn, precision, recall and F1 per class present as a label
     or a prediction, from a confusion table (small: at most K*K rows per group)."""
-    as_label = conf.select(
-        *by, F.col("label").alias("class"), F.col("n").alias("_sup"),
-        F.when(F.col("label") == F.col("pred"), F.col("n")).otherwise(0).alias("_tp"), F.lit(0).cast("long").alias("_prd"),
+    # Each cell counts once for its label class and once for its predicted class;
+    # one explode keeps this a single pass over the confusion table.
+    sides = F.array(
+        F.struct(
+            F.col("label").alias("class"), F.col("n").alias("_sup"),
+            F.when(F.col("label") == F.col("pred"), F.col("n")).otherwise(F.lit(0)).cast("long").alias("_tp"),
+            F.lit(0).cast("long").alias("_prd"),
+        ),
+        F.struct(
+            F.col("pred").alias("class"), F.lit(0).cast("long").alias("_sup"), F.lit(0).cast("long").alias("_tp"),
+            F.col("n").alias("_prd"),
+        ),
     )
-    as_pred = conf.select(
-        *by, F.col("pred").alias("class"), F.lit(0).cast("long").alias("_sup"), F.lit(0).cast("long").alias("_tp"),
-        F.col("n").alias("_prd"),
-    )
-    sums = as_label.unionByName(as_pred).groupBy(*by, "class").agg(
+    per_side = conf.select(*by, F.explode(sides).alias("_s")).select(*by, "_s.*")
+    sums = per_side.groupBy(*by, "class").agg(
         F.sum("_sup").cast("long").alias("support"), F.sum("_tp").cast("long").alias("tp"), F.sum("_prd").alias("_predicted")
     )
     tp, sup, prd = F.col("tp"), F.col("support"), F.col("_predicted")
@@ -211,25 +217,45 @@ def soft_f1_loss(scores: DataFrame, num_classes: int = NUM_CLASSES, eps: float =
     return agg.select(*by, "n", soft_f1_from_sums(num_classes, eps).alias("soft_f1_loss"))
 
 
-def loss_table(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
-    """n, hits, and the three configurable losses (soft F1, cross-entropy, MSE) of
-    each group in one aggregation pass over row features, plus any `extra`
-    aggregate columns {name: Column} over the same rows (columns label, pred, z,
-    lse and p are available)."""
+def score_cells(rows: DataFrame, by, num_classes: int = NUM_CLASSES, extra=None) -> DataFrame:
+    """One pass over row features, aggregated per (group, label, pred) cell: the
+    confusion count plus the sums every loss needs (cross-entropy, MSE and the 3K
+    soft-F1 sums) and any `extra` aggregates ({name: (kind, row expression)}). Groups, losses and the macro F1 are
+    all derived from this small table, so the scores are read and de-duplicated
+    once."""
     extra = extra or {}
-    r = rows.select(
-        *by, "label", "pred", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p")
-    )
-    agg = r.groupBy(*by).agg(
+    r = rows.select(*by, "label", "pred", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p"))
+    return r.groupBy(*by, "label", "pred").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("pred") == F.col("label")).cast("double")).alias("_hits"),
-        F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("ce"),
-        F.avg(mse_row(F.col("z"), F.col("label"), num_classes)).alias("mse"),
+        F.sum(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("_ce"),
+        F.sum(mse_row(F.col("z"), F.col("label"), num_classes)).alias("_mse"),
         *soft_f1_sums(F.col("p"), F.col("label"), num_classes),
-        *[c.alias(name) for name, c in extra.items()],
+        *[_CELL_AGG[kind](c).alias(name) for name, (kind, c) in extra.items()],
+    )
+
+
+# User aggregates per cell, and how cells roll up to groups.
+_CELL_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+_ROLLUP = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
+
+
+def loss_table(cells: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
+    """n, accuracy and the three configurable losses (soft F1, cross-entropy, MSE)
+    per group from score cells, plus the `extra` aggregates rolled up from cells."""
+    extra = extra or {}
+    sums = [F.sum(f"_{k}{c}").alias(f"_{k}{c}") for c in range(num_classes) for k in ("s", "tp", "n")]
+    agg = cells.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("label") == F.col("pred"), F.col("n")).otherwise(0)).alias("_hits"),
+        F.sum("_ce").alias("_ce"),
+        F.sum("_mse").alias("_mse"),
+        *sums,
+        *[_ROLLUP[kind](name).alias(name) for name, (kind, _c) in extra.items()],
+    )
+    return agg.select(
+        *by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), (F.col("_ce") / F.col("n")).alias("ce"),
+        (F.col("_mse") / F.col("n")).alias("mse"), soft_f1_from_sums(num_classes, eps).alias("soft_f1"), *extra,
     )
-    return agg.select(*by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), "ce", "mse",
-                      soft_f1_from_sums(num_classes, eps).alias("soft_f1"), *extra)
 
 
 def choose_loss(loss_name: Column) -> Column:
@@ -244,15 +270,17 @@ def choose_loss(loss_name: Column) -> Column:
 def evaluate_run(scores: DataFrame, configs: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES,
                  extra=None) -> DataFrame:
     """Per run, epoch and phase: n, the run's configured loss, accuracy and macro F1,
-    and any user aggregates `extra` ({name: Column}) computed in the same pass.
+    and user aggregates `extra` ({name: (kind, row expression)} with kind 'sum',
+    'min', 'max' or 'count'; rows have label, pred, z, lse and p) in the same pass.
 
     `configs` is the parsed run configuration table (one row per run); it is
     joined after aggregation, when both sides have one row per run or group.
     """
     rows = row_features(clean_scores(scores))
     extra = extra or {}
-    losses = loss_table(rows, by, num_classes, extra=extra)
-    macro = macro_from_confusion(confusion(rows, by), by).select(*by, "macro_f1")
+    cells = score_cells(rows, by, num_classes, extra)
+    losses = loss_table(cells, by, num_classes, extra=extra)
+    macro = macro_from_confusion(cells.select(*by, "label", "pred", "n"), by).select(*by, "macro_f1")
     cfg = configs.select("run_id", F.col("loss").alias("_loss_name"))
     out = losses.join(macro, by).join(cfg, "run_id", "left")
     return out.select(*by, "n", choose_loss(F.col("_loss_name")).alias("loss"), "accuracy", "macro_f1", *extra)

@@ -122,7 +122,7 @@ def test_evaluate_run_user_aggregates(spark, sf001):
     ev = R.evaluate_run(spark, sf001)
     scores = spark.read.parquet(f"{sf001}/scores.parquet")
     cfg = R.run_config_table(spark, sf001)
-    extra = M.evaluate_run(scores, cfg, extra={"max_lse": F.max("lse")})
+    extra = M.evaluate_run(scores, cfg, extra={"max_lse": ("max", F.col("lse"))})
     assert "max_lse" in extra.columns
     assert extra.count() == ev.count()
 
