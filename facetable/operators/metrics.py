@@ -108,8 +108,13 @@ def macro_from_confusion(conf: DataFrame, by=GROUP) -> DataFrame:
     )
 
 
-def macro_f1(scores: DataFrame, by=GROUP) -> DataFrame:
-    return macro_from_confusion(confusion_matrix(scores, by), by)
+def macro_f1(scores: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Unweighted mean F1 over the classes present, from per-class counts summed
+    in one aggregate."""
+    rows = row_features(clean_scores(scores))
+    agg = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *class_count_sums(F.col("label"), F.col("pred"), num_classes))
+    macro, k = macro_from_sums(num_classes)
+    return agg.select(*by, "n", k.alias("n_classes"), macro.alias("macro_f1"))
 
 
 def top_k_accuracy(scores: DataFrame, ks=(1, 3, 5), by=GROUP) -> DataFrame:
@@ -217,44 +222,54 @@ def soft_f1_loss(scores: DataFrame, num_classes: int = NUM_CLASSES, eps: float =
     return agg.select(*by, "n", soft_f1_from_sums(num_classes, eps).alias("soft_f1_loss"))
 
 
-def score_cells(rows: DataFrame, by, num_classes: int = NUM_CLASSES, extra=None) -> DataFrame:
-    """One pass over row features, aggregated per (group, label, pred) cell: the
-    confusion count plus the sums every loss needs (cross-entropy, MSE and the 3K
-    soft-F1 sums) and any `extra` aggregates ({name: (kind, row expression)}). Groups, losses and the macro F1 are
-    all derived from this small table, so the scores are read and de-duplicated
-    once."""
+def class_count_sums(label: Column, pred: Column, num_classes: int = NUM_CLASSES, prefix: str = "") -> list[Column]:
+    """Per-class aggregate expressions over rows: true positives, support (rows
+    labelled c) and predictions of c. With these 3K sums the macro F1 of a group
+    comes out of the same hash aggregate as its losses."""
+    out = []
+    for c in range(num_classes):
+        out += [
+            F.sum(((label == c) & (pred == c)).cast("long")).alias(f"{prefix}_ctp{c}"),
+            F.sum((label == c).cast("long")).alias(f"{prefix}_csup{c}"),
+            F.sum((pred == c).cast("long")).alias(f"{prefix}_cprd{c}"),
+        ]
+    return out
+
+
+def macro_from_sums(num_classes: int = NUM_CLASSES, prefix: str = "") -> tuple[Column, Column]:
+    """(macro F1, number of classes present) from `class_count_sums` columns:
+    the mean of 2tp / (2tp + fp + fn) over classes present as a label or a
+    prediction. Labels outside 0..K-1 are not counted here."""
+    f1s, present = [], []
+    for c in range(num_classes):
+        tp, sup, prd = F.col(f"{prefix}_ctp{c}"), F.col(f"{prefix}_csup{c}"), F.col(f"{prefix}_cprd{c}")
+        here = (sup + prd) > 0
+        present.append(F.when(here, 1).otherwise(0))
+        f1s.append(F.when(here, 2 * tp / (sup + prd)).otherwise(0.0))
+    k = reduce(lambda a, b: a + b, present)
+    return reduce(lambda a, b: a + b, f1s) / k, k.cast("int")
+
+
+def group_report(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
+    """n, accuracy, macro F1, and the three configurable losses (soft F1,
+    cross-entropy, MSE) per group, all from one hash aggregate over row features;
+    `extra` adds user aggregates {name: Column} over the same rows (columns label,
+    pred, z, lse and p)."""
     extra = extra or {}
     r = rows.select(*by, "label", "pred", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p"))
-    return r.groupBy(*by, "label", "pred").agg(
+    agg = r.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("_ce"),
-        F.sum(mse_row(F.col("z"), F.col("label"), num_classes)).alias("_mse"),
+        F.sum((F.col("pred") == F.col("label")).cast("double")).alias("_hits"),
+        F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("ce"),
+        F.avg(mse_row(F.col("z"), F.col("label"), num_classes)).alias("mse"),
         *soft_f1_sums(F.col("p"), F.col("label"), num_classes),
-        *[_CELL_AGG[kind](c).alias(name) for name, (kind, c) in extra.items()],
-    )
-
-
-# User aggregates per cell, and how cells roll up to groups.
-_CELL_AGG = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
-_ROLLUP = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
-
-
-def loss_table(cells: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
-    """n, accuracy and the three configurable losses (soft F1, cross-entropy, MSE)
-    per group from score cells, plus the `extra` aggregates rolled up from cells."""
-    extra = extra or {}
-    sums = [F.sum(f"_{k}{c}").alias(f"_{k}{c}") for c in range(num_classes) for k in ("s", "tp", "n")]
-    agg = cells.groupBy(*by).agg(
-        F.sum("n").alias("n"),
-        F.sum(F.when(F.col("label") == F.col("pred"), F.col("n")).otherwise(0)).alias("_hits"),
-        F.sum("_ce").alias("_ce"),
-        F.sum("_mse").alias("_mse"),
-        *sums,
-        *[_ROLLUP[kind](name).alias(name) for name, (kind, _c) in extra.items()],
+        *class_count_sums(F.col("label"), F.col("pred"), num_classes),
+        *[c.alias(name) for name, c in extra.items()],
     )
+    macro, k = macro_from_sums(num_classes)
     return agg.select(
-        *by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), (F.col("_ce") / F.col("n")).alias("ce"),
-        (F.col("_mse") / F.col("n")).alias("mse"), soft_f1_from_sums(num_classes, eps).alias("soft_f1"), *extra,
+        *by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), "ce", "mse",
+        soft_f1_from_sums(num_classes, eps).alias("soft_f1"), macro.alias("macro_f1"), k.alias("n_classes"), *extra,
     )
 
 
@@ -270,30 +285,28 @@ def choose_loss(loss_name: Column) -> Column:
 def evaluate_run(scores: DataFrame, configs: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES,
                  extra=None) -> DataFrame:
     """Per run, epoch and phase: n, the run's configured loss, accuracy and macro F1,
-    and user aggregates `extra` ({name: (kind, row expression)} with kind 'sum',
-    'min', 'max' or 'count'; rows have label, pred, z, lse and p) in the same pass.
+    and user aggregates `extra` ({name: Column} over rows with label, pred, z, lse
+    and p), all in one pass over the de-duplicated scores.
 
     `configs` is the parsed run configuration table (one row per run); it is
     joined after aggregation, when both sides have one row per run or group.
     """
-    rows = row_features(clean_scores(scores))
     extra = extra or {}
-    cells = score_cells(rows, by, num_classes, extra)
-    losses = loss_table(cells, by, num_classes, extra=extra)
-    macro = macro_from_confusion(cells.select(*by, "label", "pred", "n"), by).select(*by, "macro_f1")
+    rep = group_report(row_features(clean_scores(scores)), by, num_classes, extra=extra)
     cfg = configs.select("run_id", F.col("loss").alias("_loss_name"))
-    out = losses.join(macro, by).join(cfg, "run_id", "left")
+    out = rep.join(cfg, "run_id", "left")
     return out.select(*by, "n", choose_loss(F.col("_loss_name")).alias("loss"), "accuracy", "macro_f1", *extra)
 
 
-def per_batch_epoch_metrics(scores: DataFrame, by=GROUP) -> DataFrame:
+def per_batch_epoch_metrics(scores: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Unweighted means over batches of per-batch accuracy and macro F1."""
     rows = row_features(clean_scores(scores))
-    pc = per_class_from_confusion(confusion(rows, by + ["batch_id"]), by + ["batch_id"])
-    batch = pc.groupBy(*by, "batch_id").agg(
-        (F.sum("tp") / F.sum("support")).alias("_acc"), F.avg("f1").alias("_f1")
+    batch = rows.groupBy(*by, "batch_id").agg(
+        F.avg((F.col("pred") == F.col("label")).cast("double")).alias("_acc"),
+        *class_count_sums(F.col("label"), F.col("pred"), num_classes),
     )
-    return batch.groupBy(*by).agg(
+    macro, _k = macro_from_sums(num_classes)
+    return batch.select(*by, "_acc", macro.alias("_f1")).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_batches"), F.avg("_acc").alias("mean_accuracy"), F.avg("_f1").alias("mean_macro_f1")
     )
 
