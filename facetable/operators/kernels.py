@@ -249,14 +249,12 @@ def clahe_channel(ch: np.ndarray, clip: float, grid: int = 8) -> np.ndarray:
     p = np.pad(ch, ((0, ph), (0, pw)), mode="reflect") if (ph or pw) and min(h, w) > 1 else np.pad(ch, ((0, ph), (0, pw)), mode="edge")
     area = th * tw
     limit = max(clip * area / 256.0, 1.0)
-    luts = np.zeros((grid, grid, 256))
-    for gy in range(grid):
-        for gx in range(grid):
-            tile = p[gy * th:(gy + 1) * th, gx * tw:(gx + 1) * tw]
-            hist = np.bincount(tile.ravel(), minlength=256).astype(np.float64)
-            excess = np.maximum(hist - limit, 0).sum()
-            hist = np.minimum(hist, limit) + excess / 256.0
-            luts[gy, gx] = np.clip(np.cumsum(hist) * 255.0 / area, 0, 255)
+    tiles = p.reshape(grid, th, grid, tw).transpose(0, 2, 1, 3).reshape(grid * grid, area)
+    idx = np.arange(grid * grid)[:, None] * 256 + tiles.astype(np.int64)
+    hist = np.bincount(idx.ravel(), minlength=grid * grid * 256).reshape(grid * grid, 256).astype(np.float64)
+    excess = np.maximum(hist - limit, 0).sum(axis=1, keepdims=True)
+    hist = np.minimum(hist, limit) + excess / 256.0
+    luts = np.clip(np.cumsum(hist, axis=1) * 255.0 / area, 0, 255).reshape(grid, grid, 256)
     fy = (np.arange(h) + 0.5) / th - 0.5
     fx = (np.arange(w) + 0.5) / tw - 0.5
     y0 = np.clip(np.floor(fy).astype(int), 0, grid - 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from facetable.operators import dataset as D
 from facetable.operators import splits as S
+from facetable.session import materialize
 from facetable.sources.tables import DATA_ROOT, read_table
 
 
@@ -98,7 +99,10 @@ def oversample_plan(spark: SparkSession, data_dir: str, min_age: int = 60, seed:
 
 
 def person_split(spark: SparkSession, data_dir: str, size: float = 0.1, seed: int = 0) -> DataFrame:
-    return S.person_split(ingest_profiles(spark, data_dir).select("path", "stratum"), size, seed)
+    """The split assignment. The clean people table is stored once (checkpoint),
+    because quotas, bucket counts and ranks all read it."""
+    people = materialize(ingest_profiles(spark, data_dir).select("path", "stratum"))
+    return S.person_split(people, size, seed)
 
 
 def training_rows(spark: SparkSession, data_dir: str, size: float = 0.1, seed: int = 0, root: str = DATA_ROOT) -> DataFrame:
@@ -120,7 +124,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_people_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.approx_people_per_class(training_manifest(spark, data_dir))
+    return S.approx_people_per_class(materialize(training_manifest(spark, data_dir)))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, size=0.1, seed: int = 0) -> DataFrame:
@@ -134,8 +138,13 @@ def assign_batches(
     return S.assign_batches(train, batch_size, epochs, shuffle, seed)
 
 
+def stored_batches(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+    """The batch assignment, stored once for jobs that read it more than once."""
+    return materialize(assign_batches(spark, data_dir, **kwargs))
+
+
 def pair_samples(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    return S.pair_samples(assign_batches(spark, data_dir), seed)
+    return S.pair_samples(stored_batches(spark, data_dir), seed)
 
 
 def cutmix_plan(spark: SparkSession, data_dir: str, seed: int = 0, prob: float = 0.4, alpha: float = 1.0,

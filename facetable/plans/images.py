@@ -12,6 +12,7 @@ from facetable.operators import splits as S
 from facetable.operators.features import SeededConvNet, extract_features as _extract
 from facetable.operators.ranking import hash_rank
 from facetable.plans import datasets as DS
+from facetable.session import materialize, spread
 from facetable.sources.tables import DATA_ROOT, read_table
 
 
@@ -23,6 +24,10 @@ def load_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return IM.load_images(_images(spark, data_dir))
 
 
+def _spread_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IM.load_images(spread(_images(spark, data_dir)))
+
+
 def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return IM.image_quarantine(_images(spark, data_dir))
 
@@ -32,46 +37,46 @@ def image_format_report(spark: SparkSession, data_dir: str, root: str = DATA_ROO
 
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IM.preprocess_images(load_images(spark, data_dir))
+    return IM.preprocess_images(_spread_images(spark, data_dir))
 
 
 _KEEP = ["path", "epoch"]
 
 
 def augment_cutout(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1) -> DataFrame:
-    planned = IM.cutout_plan(load_images(spark, data_dir), seed, epochs)
+    planned = IM.cutout_plan(_spread_images(spark, data_dir), seed, epochs)
     return IM.apply_plan(planned, "cutout", ["applied", "holes", "side"], _KEEP + ["applied"])
 
 
 def augment_random_crop(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1) -> DataFrame:
-    planned = IM.random_crop_plan(load_images(spark, data_dir), seed, epochs)
+    planned = IM.random_crop_plan(_spread_images(spark, data_dir), seed, epochs)
     return IM.apply_plan(planned, "random_crop", ["applied", "top", "left", "win_h", "win_w"], _KEEP + ["applied"])
 
 
 def augment_clahe_od(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1) -> DataFrame:
-    planned = IM.clahe_od_plan(load_images(spark, data_dir), seed, epochs)
+    planned = IM.clahe_od_plan(_spread_images(spark, data_dir), seed, epochs)
     cols = ["clahe_applied", "clip", "distort_applied", "k"]
     return IM.apply_plan(planned, "clahe_od", cols, _KEEP + cols)
 
 
 def augment_clahe_cc(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1) -> DataFrame:
-    planned = IM.clahe_cc_plan(load_images(spark, data_dir), seed, epochs)
+    planned = IM.clahe_cc_plan(_spread_images(spark, data_dir), seed, epochs)
     cols = ["clahe_applied", "clip", "crop_applied", "win_h", "win_w"]
     return IM.apply_plan(planned, "clahe_cc", cols, _KEEP + ["clahe_applied", "clip", "crop_applied"])
 
 
 def augment_grid_perspective(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 1) -> DataFrame:
-    planned = IM.grid_perspective_plan(load_images(spark, data_dir), seed, epochs)
+    planned = IM.grid_perspective_plan(_spread_images(spark, data_dir), seed, epochs)
     cols = ["grid_applied", "x_stretch", "y_stretch", "perspective_applied", "offsets"]
     return IM.apply_plan(planned, "grid_perspective", cols, _KEEP + ["grid_applied", "perspective_applied"])
 
 
 def make_variants(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    return IM.make_variants(load_images(spark, data_dir), seed)
+    return IM.make_variants(_spread_images(spark, data_dir), seed)
 
 
 def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    return IM.oversample_images(DS.oversample_plan(spark, data_dir, seed=seed), load_images(spark, data_dir))
+    return IM.oversample_images(DS.oversample_plan(spark, data_dir, seed=seed), _spread_images(spark, data_dir))
 
 
 def write_oversampled(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 0) -> None:
@@ -86,11 +91,11 @@ def sample_tensors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT) ->
 
 
 def cutmix_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    batches = DS.assign_batches(spark, data_dir)
+    batches = DS.stored_batches(spark, data_dir)
     pairs = S.pair_samples(batches, seed)
     plan = S.cutmix_plan(batches, seed)
     labels = DS.training_manifest(spark, data_dir).select("sample_id", "label")
-    tensors = sample_tensors(spark, data_dir).withColumnRenamed("sample_id", "path")
+    tensors = materialize(sample_tensors(spark, data_dir).withColumnRenamed("sample_id", "path"))
     return IM.cutmix_images(batches, pairs, plan, labels, tensors)
 
 
@@ -101,7 +106,7 @@ def cutmix_soft(spark: SparkSession, data_dir: str, num_mix: int = 1, beta: floa
     pasted, and the soft target is blended by the share of kept pixels."""
     manifest = DS.training_manifest(spark, data_dir).where(F.col("split") == "train").select("sample_id", "label")
     tensors = sample_tensors(spark, data_dir)
-    base = manifest.join(tensors, "sample_id")
+    base = materialize(manifest.join(tensors, "sample_id"))
     keyed = base.select("sample_id", keyed_hex(seed, "soft_rank", F.col("sample_id")).alias("_h"))
     ranked = hash_rank(keyed, [], "_h", "sample_id", "idx").select("sample_id", "idx")
     n = ranked.agg(F.count(F.lit(1)).alias("_n"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from facetable.operators import heads as HD
 from facetable.operators import logs as LG
 from facetable.plans import datasets as DS
-from facetable.session import work_dir
+from facetable.session import materialize, work_dir
 from facetable.sources.tables import DATA_ROOT, read_table
 
 
@@ -46,7 +46,7 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_vectors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT) -> DataFrame:
     """Training-manifest samples (split, label) with their latest usable vector."""
-    manifest = DS.training_manifest(spark, data_dir, root=root).select("sample_id", "split", "label")
+    manifest = materialize(DS.training_manifest(spark, data_dir, root=root).select("sample_id", "split", "label"))
     vectors = LG.latest_vector_per_sample(_t(spark, data_dir, "features"), manifest)
     return manifest.join(vectors, "sample_id")
 
@@ -108,14 +108,11 @@ def write_eval_manifest(spark: SparkSession, data_dir: str, out_dir: str, root:
 def fit_head_cross_entropy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a cross-entropy head on the training split, write its weights, and
     report its quality on both splits."""
-    lv = labelled_vectors(spark, data_dir).cache()
-    try:
-        W, b = HD.fit_head_cross_entropy(lv)
-        out = out_dir or work_dir(spark, "fit_head_cross_entropy")
-        HD.head_table(spark, W, b, "cross-entropy").write.mode("overwrite").parquet(f"{out}/head")
-        return HD.split_quality(labelled_vectors(spark, data_dir), W, b)
-    finally:
-        lv.unpersist()
+    lv = materialize(labelled_vectors(spark, data_dir))
+    W, b = HD.fit_head_cross_entropy(lv)
+    out = out_dir or work_dir(spark, "fit_head_cross_entropy")
+    HD.head_table(spark, W, b, "cross-entropy").write.mode("overwrite").parquet(f"{out}/head")
+    return HD.split_quality(lv, W, b)
 
 
 def head_gradient_steps(spark: SparkSession, data_dir: str, steps: int = 5, rate: float = 1.0) -> DataFrame:

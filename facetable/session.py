@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED_KEY = "facetable.shipped"
 
@@ -55,19 +55,38 @@ def ship_package(spark: SparkSession) -> None:
     sc._facetable_shipped = True
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's outputs under the session's checkpoint folder.
-
-    On a cluster `spark.checkpoint.dir` names shared storage and must be set.
-    A local session without it gets a fresh temporary folder, set as its
-    checkpoint folder.
-    """
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. On a cluster `spark.checkpoint.dir` must
+    name shared storage; a local session without it gets a fresh temporary folder."""
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="facetable-ckpt-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return sc.getCheckpointDir() or base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table that later stages read more than once to the checkpoint folder
+    and continue from the stored copy: its plan runs once, lineage is cut, and a
+    lost executor costs a re-read rather than a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread rows over the cluster before per-row heavy work (pixels, model
+    calls) when the input has fewer partitions than cores, as when it is one
+    file; inputs that are already split are left alone."""
+    want = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's outputs under the session's checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
