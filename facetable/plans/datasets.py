@@ -82,6 +82,12 @@ def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.ingest_profiles(_t(spark, data_dir, "profiles"))
 
 
+def profile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows kept out of the clean table: unparseable folder names and
+    folders with conflicting rows."""
+    return D.profile_quarantine(_t(spark, data_dir, "profiles"))
+
+
 def write_ingested_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     ingest_profiles(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/profiles_clean")
     D.profile_quarantine(_t(spark, data_dir, "profiles")).write.mode("overwrite").parquet(f"{out_dir}/profiles_quarantine")

@@ -93,6 +93,12 @@ def ingest_eval_manifest(spark: SparkSession, data_dir: str, root: str = DATA_RO
     return LG.ingest_eval_manifest(_t(spark, data_dir, "eval_manifest"), _t(spark, data_dir, "image_files"), root)
 
 
+def eval_manifest_report(spark: SparkSession, data_dir: str, root: str = DATA_ROOT) -> DataFrame:
+    """Manifest lines without a file, repeated lines, and evaluation images that no
+    line names."""
+    return LG.eval_manifest_report(ingest_eval_manifest(spark, data_dir, root), _t(spark, data_dir, "image_files"), root)
+
+
 def write_eval_manifest(spark: SparkSession, data_dir: str, out_dir: str, root: str = DATA_ROOT) -> None:
     """Write the manifest sorted by line position, and its report."""
     m = ingest_eval_manifest(spark, data_dir, root)

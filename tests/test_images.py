@@ -142,3 +142,21 @@ def test_make_variants_copies(spark, sf001):
             assert r["param"] in (3.0, 5.0)
         else:
             assert -30 <= r["param"] <= 30
+
+
+def test_random_crop_matches_window_resize(spark, sf001):
+    loaded = {r["path"]: r for r in PI.load_images(spark, sf001).collect()}
+    plan = {(r["path"], r["epoch"]): r for r in IM.random_crop_plan(PI.load_images(spark, sf001)).collect()}
+    out = PI.augment_random_crop(spark, sf001).where("applied").limit(15).collect()
+    assert out
+    for r in out:
+        src = loaded[r["path"]]
+        p = plan[(r["path"], r["epoch"])]
+        h, w = src["height"], src["width"]
+        img = np.frombuffer(src["bgr"], np.uint8).reshape(h, w, 3).astype(np.float64)
+        crop = img[int(np.floor(50 * h / 512 + 0.5)):, :]
+        win = crop[p["top"]:p["top"] + p["win_h"], p["left"]:p["left"] + p["win_w"]]
+        s = int(np.floor(224 * h / 512 + 0.5))
+        want = _slow_bilinear(win, s, s)[:, :, ::-1].transpose(2, 0, 1)
+        got = np.frombuffer(r["tensor"], np.uint8).reshape(3, s, s).astype(np.float64)
+        assert np.abs(got - want).max() <= 1.0
