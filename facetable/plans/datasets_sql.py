@@ -282,3 +282,23 @@ planned AS (
 )
 SELECT p.*, (i.path IS NOT NULL) AS exists FROM planned p LEFT JOIN image_files i ON i.path = p.out_path
 """
+
+LABELLED_QUARANTINE_SQL = f"""
+{_LISTING},
+cand AS (
+  SELECT path, rel AS sample_id, string_split(s[3], '_') AS fl FROM segs
+  WHERE len(s) = 4 AND s[1] IN ('train', '60HFRotatep45', '60HFRotaten45') AND s[2] = 'images' AND length > 0
+    AND (ends_with(rel, 'jpg') OR ends_with(rel, 'jpeg') OR ends_with(rel, 'png')) AND NOT contains(rel, '._')
+)
+SELECT path, sample_id, 'unparseable person folder' AS reason FROM cand
+WHERE NOT coalesce(len(fl) = 4 AND regexp_matches(fl[4], '^[0-9]+$'), false)
+"""
+
+PROFILE_QUARANTINE_SQL = """
+WITH r AS (SELECT DISTINCT id, gender, race, age, path FROM profiles),
+p AS (SELECT *, coalesce(len(string_split(path, '_')) = 4 AND regexp_matches(string_split(path, '_')[4], '^[0-9]+$'), false) AS ok FROM r),
+many AS (SELECT path FROM p WHERE ok GROUP BY path HAVING count(*) > 1)
+SELECT id, gender, race, age, path, 'unparseable path' AS reason FROM p WHERE NOT ok
+UNION ALL
+SELECT id, gender, race, age, path, 'conflicting rows for one path' FROM p WHERE ok AND path IN (SELECT path FROM many)
+"""

@@ -81,3 +81,27 @@ WITH m AS (
 SELECT m.row_idx, m.ImageID, m.image_id, (f.image_id IS NOT NULL) AS has_file, (m.row_idx > first.first_idx) AS repeat, m.ans
 FROM m LEFT JOIN f USING (image_id) LEFT JOIN first USING (image_id)
 """
+
+FEATURES_WITHOUT_VECTOR_SQL = """
+SELECT DISTINCT sample_id, model_id FROM features f
+WHERE NOT EXISTS (
+  SELECT 1 FROM features u WHERE u.sample_id = f.sample_id AND u.model_id = f.model_id
+    AND u.vector IS NOT NULL AND len(list_filter(u.vector, lambda x: isnan(x))) = 0
+)
+"""
+
+IMAGE_QUARANTINE_SQL = """
+SELECT origin, height, width, nChannels, mode, 'undecodable or inconsistent image' AS reason FROM images
+WHERE NOT coalesce(height > 0 AND width > 0 AND nChannels IN (1, 3, 4) AND octet_length(data) = height * width * nChannels, false)
+"""
+
+EVAL_MANIFEST_REPORT_SQL = f"""
+WITH m AS ({INGEST_EVAL_MANIFEST_SQL})
+SELECT 'line without file' AS kind, row_idx, image_id FROM m WHERE NOT has_file
+UNION ALL SELECT 'repeated line', row_idx, image_id FROM m WHERE repeat
+UNION ALL
+SELECT 'image without line', CAST(NULL AS BIGINT), substr(path, length('file:/mnt/face_mask/input/eval/images/') + 1)
+FROM image_files
+WHERE starts_with(path, 'file:/mnt/face_mask/input/eval/images/')
+  AND substr(path, length('file:/mnt/face_mask/input/eval/images/') + 1) NOT IN (SELECT image_id FROM m)
+"""

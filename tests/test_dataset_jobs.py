@@ -32,6 +32,8 @@ CASES = [
     ("holdout_split", D.holdout_split, Q.HOLDOUT_SPLIT_SQL),
     ("assign_batches", D.assign_batches, Q.ASSIGN_BATCHES_SQL),
     ("oversample_plan", D.oversample_plan, Q.OVERSAMPLE_PLAN_SQL),
+    ("labelled_quarantine", D.labelled_quarantine, Q.LABELLED_QUARANTINE_SQL),
+    ("profile_quarantine", D.profile_quarantine, Q.PROFILE_QUARANTINE_SQL),
 ]
 
 

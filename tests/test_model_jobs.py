@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from facetable.operators import heads as HD
+from facetable.plans import images as PI
 from facetable.plans import models as MD
 from facetable.plans import models_sql as Q
 
@@ -16,6 +17,9 @@ CASES = [
     ("eval_submission", MD.eval_submission, Q.EVAL_SUBMISSION_SQL),
     ("upsert_predictions", MD.upsert_predictions, Q.UPSERT_PREDICTIONS_SQL),
     ("ingest_eval_manifest", MD.ingest_eval_manifest, Q.INGEST_EVAL_MANIFEST_SQL),
+    ("features_without_vector", MD.features_without_vector, Q.FEATURES_WITHOUT_VECTOR_SQL),
+    ("eval_manifest_report", MD.eval_manifest_report, Q.EVAL_MANIFEST_REPORT_SQL),
+    ("image_quarantine", PI.image_quarantine, Q.IMAGE_QUARANTINE_SQL),
 ]
 
 
