@@ -7,6 +7,8 @@ reproducible and independent of partitioning. Exact ranks use the bucketed rank
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,28 +55,21 @@ def holdout_split(samples: DataFrame, size=0.1, seed: int = 0, key: str = "sampl
     md5('<seed>:holdout:<key>') order are 'valid'."""
     if isinstance(size, bool) or not isinstance(size, (int, float)):
         raise TypeError("size must be a number")
-    total = samples.agg(F.count(F.lit(1)).alias("_n"))
-    if isinstance(size, int):
-        if size == 0:
-            k = F.lit(0)
-        else:
-            k = F.when((F.lit(size) > 0) & (F.lit(size) < F.col("_n")), F.lit(size)).otherwise(
-                F.raise_error(F.lit(f"holdout size {size} must be above 0 and below the sample count"))
-            )
+    if size == 0:
+        k = 0
+    elif isinstance(size, int):
+        # One count reaches the driver to check the requested size.
+        n = samples.count()
+        if not 0 < size < n:
+            raise ValueError(f"holdout size {size} must be above 0 and below the sample count {n}")
+        k = size
+    elif 0 < size < 1:
+        k = math.floor(samples.count() * float(size))
     else:
-        if size == 0:
-            k = F.lit(0)
-        elif 0 < size < 1:
-            k = F.floor(F.col("_n") * F.lit(float(size)))
-        else:
-            raise ValueError("a fractional holdout size must lie in (0, 1)")
-    kdf = total.select(k.cast("long").alias("_k"))
+        raise ValueError("a fractional holdout size must lie in (0, 1)")
     keyed = samples.select(F.col(key), keyed_hex(seed, "holdout", F.col(key)).alias("_h"))
     ranked = hash_rank(keyed, [], "_h", key, "_r")
-    # A one-row table of the cut.
-    return ranked.crossJoin(F.broadcast(kdf)).select(
-        key, F.when(F.col("_r") < F.col("_k"), "valid").otherwise("train").alias("split")
-    )
+    return ranked.select(key, F.when(F.col("_r") < F.lit(k), "valid").otherwise("train").alias("split"))
 
 
 def training_rows(labelled: DataFrame, split: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def cutmix_soft(spark: SparkSession, data_dir: str, num_mix: int = 1, beta: floa
     base = materialize(manifest.join(tensors, "sample_id"))
     keyed = base.select("sample_id", keyed_hex(seed, "soft_rank", F.col("sample_id")).alias("_h"))
     ranked = hash_rank(keyed, [], "_h", "sample_id", "idx").select("sample_id", "idx")
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    n = base.count()
     pool = base.join(ranked, "sample_id").select(
         F.col("idx").alias("_pidx"), F.col("label").alias("_plabel"), F.col("tensor").alias("_ptensor")
     )
@@ -122,14 +122,14 @@ def cutmix_soft(spark: SparkSession, data_dir: str, num_mix: int = 1, beta: floa
         if beta <= 0:
             break
         h = keyed_hex(seed, "soft_mix", F.lit(r), F.col("sample_id"))
-        drawn = cur.crossJoin(F.broadcast(n)).select(
+        drawn = cur.select(
             "*",
             (hex_uniform(h, 0) < F.lit(prob)).alias("_gate"),
-            F.floor(hex_uniform(h, 8) * F.col("_n")).cast("long").alias("_pidx"),
+            F.floor(hex_uniform(h, 8) * F.lit(n)).cast("long").alias("_pidx"),
             hex_uniform(h, 16).alias("_lam0"),
             F.floor(hex_uniform(h, 24) * F.col("size")).cast("int").alias("_cx"),
             F.floor(hex_uniform(keyed_hex(seed, "soft_cy", F.lit(r), F.col("sample_id")), 0) * F.col("size")).cast("int").alias("_cy"),
-        ).drop("_n")
+        )
         if beta != 1.0:
             from facetable.operators.sampling import beta_draw
 
