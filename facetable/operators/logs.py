@@ -107,13 +107,48 @@ def eval_manifest_report(ingested: DataFrame, image_files: DataFrame, root: str
     return no_file.unionByName(repeated).unionByName(orphan)
 
 
+def prediction_rows(manifest: DataFrame, scores: DataFrame) -> DataFrame:
+    """Candidate answers per manifest line: the manifest's own answer (no time) and
+    the newest usable test prediction of its sample, with logged_at and run_id.
+    Predictions are reduced per sample before the join, so a sample logged many
+    times fans out to one row."""
+    preds = newest_prediction_per_sample(scores).select(
+        "sample_id", "run_id", "logged_at", F.col("pred").alias("ans")
+    )
+    m = manifest.select("row_idx", "ImageID", "ans", eval_sample_id(F.col("ImageID")).alias("sample_id"))
+    own = m.select("row_idx", "ImageID", "ans", F.lit(None).cast("string").alias("source_run_id"),
+                   F.lit(None).cast("timestamp").alias("logged_at"))
+    found = m.drop("ans").join(preds, "sample_id").select(
+        "row_idx", "ImageID", "ans", F.col("run_id").alias("source_run_id"), "logged_at"
+    )
+    return own.unionByName(found)
+
+
+def newest_answers(rows: DataFrame) -> DataFrame:
+    """One row per manifest line: the newest prediction (larger run_id, then larger
+    answer on ties); the manifest's own answer only when no prediction exists."""
+    w = F.max(F.struct(F.col("logged_at").isNotNull().alias("_has"), "logged_at", "source_run_id", "ans", "ImageID"))
+    g = rows.groupBy("row_idx").agg(w.alias("_w"))
+    return g.select(
+        "row_idx", F.col("_w.ImageID").alias("ImageID"), F.col("_w.ans").cast("int").alias("ans"),
+        F.col("_w.source_run_id").alias("source_run_id"), F.col("_w.logged_at").alias("logged_at"),
+    )
+
+
+def newest_prediction_per_sample(scores: DataFrame) -> DataFrame:
+    """Per sample: the usable test prediction with the latest logged_at (the larger
+    run_id, then the larger class, on ties), as a map-side-combining aggregate."""
+    test = scores.where((F.col("phase") == "test") & ~A.has_nan(F.col("logits")))
+    preds = test.select("sample_id", "run_id", "logged_at", A.argmax(F.col("logits")).alias("pred"))
+    g = preds.groupBy("sample_id").agg(F.max(F.struct("logged_at", "run_id", "pred")).alias("_w"))
+    return g.select("sample_id", "_w.logged_at", "_w.run_id", "_w.pred")
+
+
 def upsert_predictions(manifest: DataFrame, scores: DataFrame) -> DataFrame:
     """Merge the newest test predictions into the manifest: per sample the row
     with the latest logged_at wins (the larger run_id on ties)."""
-    test = scores.where((F.col("phase") == "test") & ~A.has_nan(F.col("logits")))
-    preds = test.select("sample_id", "run_id", "logged_at", A.argmax(F.col("logits")).alias("pred"))
-    win = preds.groupBy("sample_id").agg(F.max(F.struct("logged_at", "run_id", "pred")).alias("_w")).select(
-        "sample_id", F.col("_w.pred").alias("_pred"), F.col("_w.run_id").alias("source_run_id")
+    win = newest_prediction_per_sample(scores).select(
+        "sample_id", F.col("pred").alias("_pred"), F.col("run_id").alias("source_run_id")
     )
     m = manifest.select("row_idx", "ImageID", "ans", eval_sample_id(F.col("ImageID")).alias("sample_id"))
     j = m.join(win, "sample_id", "left")

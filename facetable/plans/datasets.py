@@ -111,6 +111,17 @@ def person_split(spark: SparkSession, data_dir: str, size: float = 0.1, seed: in
     return S.person_split(people, size, seed)
 
 
+def write_person_split(spark: SparkSession, data_dir: str, out_dir: str, size: float = 0.1, seed: int = 0) -> None:
+    person_split(spark, data_dir, size, seed).write.mode("overwrite").parquet(f"{out_dir}/person_split")
+
+
+def write_training_manifest(spark: SparkSession, data_dir: str, out_dir: str, size: float = 0.1, seed: int = 0) -> None:
+    """The training manifest, partitioned by split so a run reads one side only."""
+    training_manifest(spark, data_dir, size, seed).write.mode("overwrite").partitionBy("split").parquet(
+        f"{out_dir}/training_manifest"
+    )
+
+
 def training_rows(spark: SparkSession, data_dir: str, size: float = 0.1, seed: int = 0, root: str = DATA_ROOT) -> DataFrame:
     return S.training_rows(labelled_files(spark, data_dir, root), person_split(spark, data_dir, size, seed))
 

@@ -89,6 +89,17 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.upsert_predictions(_t(spark, data_dir, "eval_manifest"), _t(spark, data_dir, "scores"))
 
 
+def merge_predictions_into(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Merge the test predictions of the score log into a stored submission table
+    keyed by row_idx: the newest prediction per line wins, lines without one keep
+    their answer, and merging the same or older predictions again changes nothing."""
+    from facetable.sources.sinks import merge_by_key
+
+    rows = LG.prediction_rows(_t(spark, data_dir, "eval_manifest"), _t(spark, data_dir, "scores"))
+    merged = merge_by_key(spark, LG.newest_answers(rows), table_path, ["row_idx"], LG.newest_answers)
+    return merged.select("row_idx", "ImageID", "ans", "source_run_id")
+
+
 def ingest_eval_manifest(spark: SparkSession, data_dir: str, root: str = DATA_ROOT) -> DataFrame:
     return LG.ingest_eval_manifest(_t(spark, data_dir, "eval_manifest"), _t(spark, data_dir, "image_files"), root)
 

@@ -160,3 +160,19 @@ def test_random_crop_matches_window_resize(spark, sf001):
         want = _slow_bilinear(win, s, s)[:, :, ::-1].transpose(2, 0, 1)
         got = np.frombuffer(r["tensor"], np.uint8).reshape(3, s, s).astype(np.float64)
         assert np.abs(got - want).max() <= 1.0
+
+
+def test_clahe_raises_local_contrast():
+    rng = np.random.default_rng(4)
+    base = np.full((64, 48, 3), 120, np.uint8)
+    img = np.clip(base.astype(int) + rng.integers(-6, 7, base.shape), 0, 255).astype(np.uint8)
+    out = K.clahe(img, 10.0)
+    assert out.shape == img.shape and out.dtype == np.uint8
+    lum = lambda a: K.bgr_to_lab(a)[..., 0]
+    assert lum(out).std() > lum(img).std()
+
+
+def test_lab_round_trip():
+    rng = np.random.default_rng(5)
+    img = rng.integers(0, 256, (8, 8, 3)).astype(np.uint8)
+    assert np.abs(K.lab_to_bgr(K.bgr_to_lab(img)).astype(int) - img).max() <= 1

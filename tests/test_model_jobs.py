@@ -94,3 +94,12 @@ def test_train_head_resumes_to_the_same_history(spark, sf001, tmp_path):
         for k in ("train_loss", "val_loss", "val_accuracy"):
             assert abs(x[k] - y[k]) < 1e-9
         assert x["improved"] == y["improved"] and x["saved"] == y["saved"]
+
+
+def test_merge_predictions_is_idempotent(spark, sf001, tmp_path):
+    table = str(tmp_path / "submission")
+    first = MD.merge_predictions_into(spark, sf001, table)
+    again = MD.merge_predictions_into(spark, sf001, table)
+    want = MD.upsert_predictions(spark, sf001)
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    assert again.exceptAll(want).count() == 0 and again.count() == want.count()
