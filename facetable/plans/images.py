@@ -12,11 +12,12 @@ from facetable.operators import splits as S
 from facetable.operators.features import SeededConvNet, extract_features as _extract
 from facetable.operators.ranking import hash_rank
 from facetable.plans import datasets as DS
-from facetable.session import materialize, spread
+from facetable.session import materialize, spread, wide_row_settings
 from facetable.sources.tables import DATA_ROOT, read_table
 
 
 def _images(spark, data_dir):
+    wide_row_settings(spark)
     return read_table(spark, data_dir, "images")
 
 
