@@ -142,3 +142,13 @@ def test_score_images_with_a_network(spark):
     df = spark.createDataFrame([("s", 2, t.tobytes())], "sample_id string, size int, tensor binary")
     r = score_images(df, Mean3(), "mean3").first()
     assert r["pred"] == 2 and abs(r["logits"][2] - 200.0) < 1e-6
+
+
+def test_approx_people_within_five_percent(spark):
+    # A made-up manifest: one large class, one small class.
+    big = [(f"p{i}", "train", 1, f"s{i}") for i in range(20000)]
+    small = [(f"q{i}", "train", 2, f"t{i}") for i in range(37)]
+    df = spark.createDataFrame(big + small, "profile string, split string, label int, sample_id string")
+    got = {r["label"]: r["n_people_approx"] for r in S.approx_people_per_class(df).collect()}
+    assert got[2] == 37
+    assert abs(got[1] - 20000) <= 0.05 * 20000
