@@ -315,6 +315,19 @@ def missing_images_report(resolved: DataFrame, stems=L.STEMS) -> DataFrame:
 # Offline copy trees: (variant suffix, folder tree).
 COPY_VARIANTS = [("HRp45", "60HFRotatep45"), ("HRn45", "60HFRotaten45")]
 
+# How each offline copy is made: (variant suffix, folder tree, pixel operation,
+# lowest angle, highest angle). The first two are the default oversampling copies;
+# the last three are optional extra copies.
+COPY_RECIPES = [
+    ("HRp45", "60HFRotatep45", "rotate_mirror", 15.0, 45.0),
+    ("HRn45", "60HFRotaten45", "rotate_mirror", -45.0, -45.0),
+]
+EXTRA_COPY_RECIPES = [
+    ("HF", "60HFlip", "mirror", 0.0, 0.0),
+    ("Rn", "60Rotaten", "rotate", -45.0, -15.0),
+    ("Rp", "60Rotatep", "rotate", 15.0, 45.0),
+]
+
 
 def variant_paths(
     image_files: DataFrame, minority: DataFrame, root: str = DATA_ROOT, variants=COPY_VARIANTS
@@ -347,9 +360,12 @@ def oversample_plan(
     seed: int = 0,
     root: str = DATA_ROOT,
     stems=L.STEMS,
+    extra_copies: bool = False,
 ) -> DataFrame:
-    """For each stem of each person aged `min_age`+, the two rotated-and-mirrored
-    copies: a random angle in [15, 45] into the HRp45 tree, exactly -45 into HRn45."""
+    """For each stem of each person aged `min_age`+, the rotated-and-mirrored
+    copies: a random angle in [15, 45] into the HRp45 tree, exactly -45 into HRn45
+    (and, with `extra_copies`, a mirror and two plain rotations)."""
+    recipes = COPY_RECIPES + (EXTRA_COPY_RECIPES if extra_copies else [])
     people = select_minority(parse_profiles(profiles), min_age).select("path")
     exp = expected_images(people, stems)
     files = _train_folder_files(image_files, root).where(F.col("length") > 0)
@@ -357,12 +373,16 @@ def oversample_plan(
         F.min(F.struct(F.col("f.file_path"), F.col("f.file_name"))).alias("_s")
     )
     src = exp.select(F.col("path").alias("profile"), "stem").join(found, ["profile", "stem"], "left")
-    vs = F.array(*[F.struct(F.lit(s).alias("variant"), F.lit(t).alias("tree")) for s, t in COPY_VARIANTS])
+    vs = F.array(*[
+        F.struct(F.lit(s).alias("variant"), F.lit(t).alias("tree"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+        for s, t, _op, lo, hi in recipes
+    ])
     rows = src.select("profile", "stem", F.col("_s.file_path").alias("source_path"), F.col("_s.file_name").alias("_name"), F.explode(vs).alias("v"))
     has = F.col("source_path").isNotNull()
-    angle = F.when(
-        F.col("v.variant") == "HRp45", F.lit(15.0) + F.lit(30.0) * keyed_uniform(seed, "rotate", F.col("source_path"))
-    ).otherwise(F.lit(-45.0))
+    draw = keyed_uniform(seed, "rotate", F.col("source_path"))
+    angle = F.col("v.lo") + (F.col("v.hi") - F.col("v.lo")) * F.when(F.col("v.variant") == "HRp45", draw).otherwise(
+        keyed_uniform(seed, "rotate", F.col("v.variant"), F.col("source_path"))
+    )
     planned = rows.select(
         "profile",
         "stem",
@@ -382,3 +402,11 @@ def oversample_plan(
         "profile", "stem", "variant", "source_path", "out_path", "angle",
         F.coalesce(F.col("_listed"), F.lit(False)).alias("exists"),
     )
+
+
+def copy_operation(variant):
+    """The pixel operation that makes a copy variant."""
+    expr = None
+    for s, _t, op, _lo, _hi in COPY_RECIPES + EXTRA_COPY_RECIPES:
+        expr = F.when(variant == s, op) if expr is None else expr.when(variant == s, op)
+    return expr

@@ -296,12 +296,15 @@ def make_variants(loaded: DataFrame, seed: int = 0, max_angle: float = 30.0) ->
 
 
 def oversample_images(plan: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rotate-then-mirror copies of each planned source image, named by the plan."""
+    """The planned copies of each source image (rotate-then-mirror by default),
+    named by the plan."""
     ship_package(loaded.sparkSession)
     src = plan.where(F.col("source_path").isNotNull()).join(
         loaded.withColumnRenamed("path", "source_path"), "source_path"
     )
-    p = F.struct(F.lit("rotate_mirror").alias("op"), F.lit(0).alias("kernel"), F.col("angle"))
+    from facetable.operators.dataset import copy_operation
+
+    p = F.struct(copy_operation(F.col("variant")).alias("op"), F.lit(0).alias("kernel"), F.col("angle"))
     return src.select(
         "profile", "stem", "variant", "source_path", "out_path", "angle", "height", "width",
         _copy_udf("bgr", "height", "width", p).alias("bgr"),

@@ -97,8 +97,10 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.label_conflicts(_t(spark, data_dir, "profiles"))
 
 
-def oversample_plan(spark: SparkSession, data_dir: str, min_age: int = 60, seed: int = 0, root: str = DATA_ROOT) -> DataFrame:
-    return D.oversample_plan(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "image_files"), min_age, seed, root)
+def oversample_plan(spark: SparkSession, data_dir: str, min_age: int = 60, seed: int = 0, root: str = DATA_ROOT,
+                    extra_copies: bool = False) -> DataFrame:
+    return D.oversample_plan(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "image_files"), min_age, seed, root,
+                             extra_copies=extra_copies)
 
 
 # ---------------------------------------------------------------- splits

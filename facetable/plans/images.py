@@ -76,8 +76,9 @@ def make_variants(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return IM.make_variants(_spread_images(spark, data_dir), seed)
 
 
-def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    return IM.oversample_images(DS.oversample_plan(spark, data_dir, seed=seed), _spread_images(spark, data_dir))
+def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0, extra_copies: bool = False) -> DataFrame:
+    plan = DS.oversample_plan(spark, data_dir, seed=seed, extra_copies=extra_copies)
+    return IM.oversample_images(plan, _spread_images(spark, data_dir))
 
 
 def write_oversampled(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 0) -> None:

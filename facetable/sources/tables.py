@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The dataset root that listing paths start with, and the same root as the image
 # reader writes it.
@@ -22,15 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The training profile CSV: one row per person, ids kept as strings."""
+    """The training profile CSV: one row per person, ids kept as strings (leading
+    zeros matter), a non-numeric age read as null. Other columns are dropped."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     cols = {c.lower(): c for c in raw.columns}
+
+    def col(name: str):
+        return F.col(f"`{cols[name]}`") if name in cols else F.lit(None).cast("string")
+
     return raw.select(
-        F.col(cols.get("id", "id")).cast("string").alias("id") if "id" in cols else F.lit(None).cast("string").alias("id"),
-        F.col(cols["gender"]).alias("gender"),
-        F.col(cols["race"]).alias("race") if "race" in cols else F.lit(None).cast("string").alias("race"),
-        F.expr(f"try_cast(`{cols['age']}` as int)").alias("age"),
-        F.col(cols["path"]).alias("path"),
+        col("id").alias("id"),
+        col("gender").alias("gender"),
+        col("race").alias("race"),
+        col("age").try_cast("int").alias("age"),
+        col("path").alias("path"),
     )
 
 
@@ -76,15 +80,3 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
     )
     return img.select("image.origin", "image.height", "image.width", "image.nChannels", "image.mode", "image.data")
-
-
-IMAGE_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("origin", T.StringType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("nChannels", T.IntegerType()),
-        T.StructField("mode", T.IntegerType()),
-        T.StructField("data", T.BinaryType()),
-    ]
-)

@@ -176,3 +176,23 @@ def test_lab_round_trip():
     rng = np.random.default_rng(5)
     img = rng.integers(0, 256, (8, 8, 3)).astype(np.uint8)
     assert np.abs(K.lab_to_bgr(K.bgr_to_lab(img)).astype(int) - img).max() <= 1
+
+
+def test_oversample_copies(spark, sf001):
+    from facetable.plans import datasets as DS
+
+    plan = DS.oversample_plan(spark, sf001, extra_copies=True).where("source_path IS NOT NULL").collect()
+    by_variant = {}
+    for r in plan:
+        by_variant.setdefault(r["variant"], []).append(r["angle"])
+    assert set(by_variant) == {"HRp45", "HRn45", "HF", "Rn", "Rp"}
+    assert all(15 <= a <= 45 for a in by_variant["HRp45"] + by_variant["Rp"])
+    assert all(a == -45 for a in by_variant["HRn45"]) and all(-45 <= a <= -15 for a in by_variant["Rn"])
+    loaded = {r["path"]: r for r in PI.load_images(spark, sf001).collect()}
+    copies = PI.oversample_images(spark, sf001, extra_copies=True).where("variant IN ('HF', 'HRn45')").limit(20).collect()
+    for r in copies:
+        src = loaded[r["source_path"]]
+        img = np.frombuffer(src["bgr"], np.uint8).reshape(src["height"], src["width"], 3)
+        out = np.frombuffer(r["bgr"], np.uint8).reshape(src["height"], src["width"], 3)
+        want = K.mirror(img) if r["variant"] == "HF" else K.mirror(K.rotate(img, -45.0))
+        assert (out == want).all()
