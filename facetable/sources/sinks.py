@@ -1,17 +1,26 @@
 """Writers: ordered CSV output and key-based merges into stored Parquet tables.
 
-A stored table is a folder of versions `v=<n>`; a merge reads the newest complete
-version, unions the new rows, re-applies the table's winner rule per key, and
-writes the next version. Readers only ever see complete versions, a failed merge
-leaves the previous version current, and re-running a merge with the same rows
-gives the same table because the winner rule is a total order.
+A stored table is split into key buckets, and every bucket keeps versions:
+`<table>/_bucket=<b>/v=<n>/`. A merge rewrites only the buckets its new rows
+touch: it reads the newest version of those buckets, unions the new rows,
+re-applies the table's winner rule per key, and appends the next version of each
+touched bucket in one write job. Readers take the newest version of every bucket.
+A failed write leaves nothing visible (the commit protocol publishes files only on
+success), and re-running a merge with the same rows gives the same table because
+the winner rule is a total order.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Key buckets of a stored table; size them so that one bucket version is about a
+# file's worth of data (large logs need more).
+DEFAULT_BUCKETS = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,22 +29,39 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """The newest complete version of a stored table, or None."""
-    jvm, p, fs = _fs(spark, table_path)
+def bucket_versions(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """The newest version of each bucket of a stored table (a listing of at most
+    buckets x versions folder names)."""
+    _jvm, p, fs = _fs(spark, table_path)
     if not fs.exists(p):
-        return None
-    versions = []
+        return {}
+    out: dict[int, int] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+        if not (st.isDirectory() and name.startswith("_bucket=")):
+            continue
+        b = int(name.split("=", 1)[1])
+        for vs in fs.listStatus(st.getPath()):
+            vname = vs.getPath().getName()
+            if vs.isDirectory() and vname.startswith("v="):
+                out[b] = max(out.get(b, -1), int(vname[2:]))
+    return out
+
+
+def current_version(spark: SparkSession, table_path: str) -> int | None:
+    """The newest version number over all buckets, or None for no table."""
+    v = bucket_versions(spark, table_path)
+    return max(v.values()) if v else None
+
+
+def _read_buckets(spark: SparkSession, table_path: str, chosen: dict[int, int]) -> DataFrame:
+    paths = [f"{table_path}/_bucket={b}/v={v}" for b, v in sorted(chosen.items())]
+    return spark.read.option("basePath", table_path).parquet(*paths).drop("v")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    v = current_version(spark, table_path)
-    return None if v is None else spark.read.parquet(f"{table_path}/v={v}")
+    v = bucket_versions(spark, table_path)
+    return None if not v else _read_buckets(spark, table_path, v).drop("_bucket")
 
 
 def merge_by_key(
@@ -44,22 +70,35 @@ def merge_by_key(
     table_path: str,
     key: list[str],
     winners: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge `new_rows` into the stored table at `table_path`.
+    """Merge `new_rows` into the stored table at `table_path`, rewriting only the
+    key buckets they touch.
 
     `winners` maps any set of rows to one row per key; it must pick by a total
     order so that merging is idempotent and independent of arrival order.
     """
-    v = current_version(spark, table_path)
-    if v is None:
-        merged = winners(new_rows)
-        nxt = 0
-    else:
-        old = spark.read.parquet(f"{table_path}/v={v}")
-        merged = winners(old.unionByName(new_rows.select(*old.columns)))
-        nxt = v + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={nxt}")
-    return spark.read.parquet(f"{table_path}/v={nxt}")
+
+    def bucket_of(df: DataFrame):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
+
+    current = bucket_versions(spark, table_path)
+    # The new rows are read twice (touched buckets, then the merge): keep them.
+    fresh = new_rows.withColumn("_bucket", bucket_of(new_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
+    old = {b: current[b] for b in touched if b in current}
+    rows = fresh.drop("_bucket")
+    if old:
+        stored = _read_buckets(spark, table_path, old).drop("_bucket")
+        rows = stored.unionByName(rows.select(*stored.columns))
+    merged = winners(rows)
+    nxt = F.lit(0)
+    for b in touched:
+        nxt = F.when(F.col("_bucket") == b, F.lit(current.get(b, -1) + 1)).otherwise(nxt)
+    out = merged.withColumn("_bucket", bucket_of(merged)).withColumn("v", nxt)
+    out.write.mode("append").partitionBy("_bucket", "v").parquet(table_path)
+    fresh.unpersist()
+    return read_current(spark, table_path)
 
 
 def write_ordered_csv(df: DataFrame, path: str, order_col: str, columns: list[str], single_file: bool = False) -> None:

@@ -68,7 +68,8 @@ def run_incremental(
     result_key: list[str],
     recompute: Callable[[DataFrame, int], DataFrame],
     initial: DataFrame | None = None,
-    raw_buckets: int = 256,
+    raw_buckets: int = 64,
+    result_buckets: int = 16,
 ) -> None:
     """Consume all available files of `stream`, keeping `<out_dir>/result` current.
 
@@ -78,7 +79,8 @@ def run_incremental(
     spark = stream.sparkSession
     result = f"{out_dir}/result"
     if initial is not None and read_current(spark, result) is None:
-        merge_by_key(spark, initial.withColumn("_version", F.lit(-1).cast("long")), result, result_key, _newest(result_key))
+        merge_by_key(spark, initial.withColumn("_version", F.lit(-1).cast("long")), result, result_key, _newest(result_key),
+                     result_buckets)
 
     def bucket(df: DataFrame):
         return F.pmod(F.xxhash64(*[F.col(c) for c in touched]), F.lit(raw_buckets)).cast("int")
@@ -94,7 +96,7 @@ def run_incremental(
         raw = spark.read.parquet(f"{out_dir}/raw").where(F.col("_bucket").isin(hit)).drop("batch_id", "_bucket")
         affected = raw.join(keys, touched, "left_semi")
         fresh = recompute(affected, batch_id).withColumn("_version", F.lit(batch_id).cast("long"))
-        merge_by_key(spark, fresh, result, result_key, _newest(result_key))
+        merge_by_key(spark, fresh, result, result_key, _newest(result_key), result_buckets)
         keys.unpersist()
 
     q = (
