@@ -87,7 +87,7 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     return df.repartition(want)
 
 
-def wide_row_settings(spark: SparkSession, rows: int = 64) -> None:
+def wide_row_settings(spark: SparkSession, rows: int = 256) -> None:
     """Bound the rows per columnar read batch and per Arrow batch for tables of
     images: a 512 x 384 RGB image is 590 KB, so the defaults (4096 rows per Parquet
     batch, 10000 rows per Arrow batch) would hold gigabytes per task. Settings that
