@@ -319,15 +319,18 @@ def run_leaderboard(evaluated: DataFrame, configs: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     v = evaluated.where(F.col("phase") == "valid")
+    # Scores are compared at 12 decimals, so values equal in exact arithmetic tie
+    # whatever the order of floating-point summation.
+    key = F.round(F.col("macro_f1"), 12)
     best = v.groupBy("run_id").agg(
-        F.min(F.struct((-F.col("macro_f1")).alias("_neg"), F.col("epoch"), "accuracy", "loss", "macro_f1")).alias("_b")
+        F.min(F.struct((-key).alias("_neg"), F.col("epoch"), "accuracy", "loss", "macro_f1")).alias("_b")
     )
     b = best.select(
         "run_id", F.col("_b.epoch").alias("best_epoch"), F.col("_b.macro_f1").alias("val_macro_f1"),
         F.col("_b.accuracy").alias("val_accuracy"), F.col("_b.loss").alias("val_loss"),
     )
     named = b.join(configs.select("run_id", "name"), "run_id", "left")
-    w = Window.partitionBy(F.lit(1)).orderBy(F.col("val_macro_f1").desc(), F.col("run_id"))
+    w = Window.partitionBy(F.lit(1)).orderBy(F.round(F.col("val_macro_f1"), 12).desc(), F.col("run_id"))
     return named.select(
         "run_id", "name", F.col("best_epoch").cast("int").alias("best_epoch"), "val_macro_f1", "val_accuracy",
         "val_loss", F.row_number().over(w).cast("int").alias("rank"),

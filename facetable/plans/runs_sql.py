@@ -164,11 +164,11 @@ RUN_LEADERBOARD_SQL = f"""
 WITH ev AS ({EVALUATE_RUN_SQL}),
 cfg AS ({RUN_CONFIG_TABLE_SQL}),
 v AS (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY macro_f1 DESC, epoch) AS rn FROM ev WHERE phase = 'valid'
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round(macro_f1, 12) DESC, epoch) AS rn FROM ev WHERE phase = 'valid'
 ),
 b AS (SELECT run_id, epoch AS best_epoch, macro_f1 AS val_macro_f1, accuracy AS val_accuracy, loss AS val_loss FROM v WHERE rn = 1)
 SELECT b.run_id, cfg.name, CAST(b.best_epoch AS INTEGER) AS best_epoch, b.val_macro_f1, b.val_accuracy, b.val_loss,
-  CAST(row_number() OVER (ORDER BY b.val_macro_f1 DESC, b.run_id) AS INTEGER) AS rank
+  CAST(row_number() OVER (ORDER BY round(b.val_macro_f1, 12) DESC, b.run_id) AS INTEGER) AS rank
 FROM b LEFT JOIN cfg USING (run_id)
 """
 

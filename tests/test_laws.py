@@ -152,3 +152,19 @@ def test_approx_people_within_five_percent(spark):
     got = {r["label"]: r["n_people_approx"] for r in S.approx_people_per_class(df).collect()}
     assert got[2] == 37
     assert abs(got[1] - 20000) <= 0.05 * 20000
+
+
+def test_metrics_do_not_depend_on_partitioning(spark, sf001):
+    from facetable.operators import metrics as M
+
+    scores = spark.read.parquet(f"{sf001}/scores.parquet")
+    cfg = R.run_config_table(spark, sf001)
+    a = {tuple(r[:3]): r for r in M.evaluate_run(scores, cfg).collect()}
+    b = {tuple(r[:3]): r for r in M.evaluate_run(scores.repartition(7, "sample_id"), cfg).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for col in ("n", "accuracy", "macro_f1"):
+            assert a[k][col] == b[k][col] or abs(a[k][col] - b[k][col]) < 1e-12
+        assert (a[k]["loss"] is None) == (b[k]["loss"] is None)
+        if a[k]["loss"] is not None:
+            assert abs(a[k]["loss"] - b[k]["loss"]) < 1e-9
