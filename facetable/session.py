@@ -8,6 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED_KEY = "facetable.shipped"
@@ -74,7 +75,12 @@ def materialize(df: DataFrame) -> DataFrame:
     and continue from the stored copy: its plan runs once, lineage is cut, and a
     lost executor costs a re-read rather than a recomputation."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Kept in memory while the checkpoint is written, so the plan runs once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
