@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetable.functions.keyed import hex_uniform, keyed_hex
-from facetable.functions.paths import strip_root
+from facetable.functions.labels import folder_age
+from facetable.functions.paths import segment, strip_root
 from facetable.operators import images as IM
 from facetable.operators import splits as S
 from facetable.operators.features import SeededConvNet, extract_features as _extract
 from facetable.operators.ranking import hash_rank
 from facetable.plans import datasets as DS
 from facetable.session import materialize, spread, wide_row_settings
-from facetable.sources.tables import DATA_ROOT, read_table
+from facetable.sources.tables import DATA_ROOT, image_root, read_table
 
 
 def _images(spark, data_dir):
@@ -76,9 +77,18 @@ def make_variants(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return IM.make_variants(_spread_images(spark, data_dir), seed)
 
 
-def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0, extra_copies: bool = False) -> DataFrame:
-    plan = DS.oversample_plan(spark, data_dir, seed=seed, extra_copies=extra_copies)
-    return IM.oversample_images(plan, _spread_images(spark, data_dir))
+def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0, extra_copies: bool = False,
+                      min_age: int = 60, root: str = DATA_ROOT) -> DataFrame:
+    """The copies of every original image of people aged `min_age`+. Images are cut
+    to original-tree files of such people by a row-local test of their path before
+    anything is shuffled, so only their pixels move to the join with the plan."""
+    plan = DS.oversample_plan(spark, data_dir, min_age=min_age, seed=seed, root=root, extra_copies=extra_copies)
+    raw = _images(spark, data_dir)
+    folder = segment(F.col("origin"), -2)
+    candidates = raw.where(
+        F.col("origin").startswith(image_root(root) + "train/images/") & (folder_age(folder) >= F.lit(min_age))
+    )
+    return IM.oversample_images(plan, IM.load_images(spread(candidates)))
 
 
 def write_oversampled(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 0) -> None:
