@@ -96,9 +96,17 @@ def write_oversampled(spark: SparkSession, data_dir: str, out_dir: str, seed: in
     oversample_images(spark, data_dir, seed).write.mode("overwrite").partitionBy("variant").parquet(f"{out_dir}/oversampled")
 
 
-def sample_tensors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT) -> DataFrame:
-    """Preprocessed tensors keyed by sample_id (the path under the data root)."""
-    t = preprocess_images(spark, data_dir)
+def sample_tensors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT, training_only: bool = False) -> DataFrame:
+    """Preprocessed tensors keyed by sample_id (the path under the data root). With
+    `training_only`, images outside the original and copy trees (evaluation
+    images) are dropped by a row-local path test before any pixel work."""
+    raw = _images(spark, data_dir)
+    if training_only:
+        iroot = image_root(root)
+        raw = raw.where(F.col("origin").startswith(iroot + "train/images/")
+                        | F.col("origin").startswith(iroot + "60HFRotatep45/images/")
+                        | F.col("origin").startswith(iroot + "60HFRotaten45/images/"))
+    t = IM.preprocess_images(IM.load_images(spread(raw)))
     return t.select(strip_root(F.col("path"), root).alias("sample_id"), "size", "tensor").where(F.col("sample_id").isNotNull())
 
 
@@ -107,7 +115,7 @@ def cutmix_images(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     pairs = S.pair_samples(batches, seed)
     plan = S.cutmix_plan(batches, seed)
     labels = DS.training_manifest(spark, data_dir).select("sample_id", "label")
-    tensors = materialize(sample_tensors(spark, data_dir).withColumnRenamed("sample_id", "path"))
+    tensors = materialize(sample_tensors(spark, data_dir, training_only=True).withColumnRenamed("sample_id", "path"))
     return IM.cutmix_images(batches, pairs, plan, labels, tensors)
 
 
@@ -117,7 +125,7 @@ def cutmix_soft(spark: SparkSession, data_dir: str, num_mix: int = 1, beta: floa
     drawn uniformly from all training samples (by an exact global rank), its box is
     pasted, and the soft target is blended by the share of kept pixels."""
     manifest = DS.training_manifest(spark, data_dir).where(F.col("split") == "train").select("sample_id", "label")
-    tensors = sample_tensors(spark, data_dir)
+    tensors = sample_tensors(spark, data_dir, training_only=True)
     base = materialize(manifest.join(tensors, "sample_id"))
     keyed = base.select("sample_id", keyed_hex(seed, "soft_rank", F.col("sample_id")).alias("_h"))
     ranked = hash_rank(keyed, [], "_h", "sample_id", "idx").select("sample_id", "idx")
