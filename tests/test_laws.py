@@ -168,3 +168,21 @@ def test_metrics_do_not_depend_on_partitioning(spark, sf001):
         assert (a[k]["loss"] is None) == (b[k]["loss"] is None)
         if a[k]["loss"] is not None:
             assert abs(a[k]["loss"] - b[k]["loss"]) < 1e-9
+
+
+def test_parse_path_error_modes(spark):
+    from facetable.operators import dataset as DO
+
+    rows = [("r/000001_female_Asian_45/mask1.jpg",), ("r/misc/photo.jpg",), ("my_data/000007_male_Asian_30/mask1.jpg",)]
+    df = spark.createDataFrame(rows, "path string")
+    kept = {r["path"]: r for r in DO.parse_paths(df, "null").collect()}
+    assert kept["r/misc/photo.jpg"]["ok"] is False and kept["r/misc/photo.jpg"]["gender"] is None
+    assert kept["my_data/000007_male_Asian_30/mask1.jpg"]["gender"] == "male"
+    assert DO.parse_paths(df, "drop").count() == 2
+    try:
+        DO.parse_paths(df, "raise").collect()
+        raise AssertionError("an unparseable path must fail the job")
+    except Exception as e:
+        assert "unparseable image path" in str(e)
+    labels = {r["path"]: r["label"] for r in DO.encode_labels(DO.parse_paths(df)).collect()}
+    assert labels == {"r/000001_female_Asian_45/mask1.jpg": 4, "my_data/000007_male_Asian_30/mask1.jpg": 1}
