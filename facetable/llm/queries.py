@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetable.llm import byte_pairs, labelled, quality_rules, shards, token_counts, toxicity
+from facetable.llm import byte_pairs, labelled, passages, quality_rules, shards, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str, per_class: int = 6000) -
     docs = _table(spark, sf_dir, "documents")
     model = toxicity.fit(docs, _table(spark, sf_dir, "labels"), per_class)
     return _scored(toxicity.score_texts(docs.select("doc_id", "text"), model), F.col("toxicity"), 0.3)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 words that an earlier document also has
+    are cut out, as counts and a digest."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    cut = passages.cut_repeated_passages(docs, rewrite_all=True)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), F.size("removed").alias("n_spans"))

@@ -10,6 +10,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from facetable.session import work_dir
 
 
 class Memo(dict):
@@ -54,3 +57,17 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, side="right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read more than once to the session's shared folder and
+    continue from there, so that lost executors cost a read, not a new computation."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that lie one after the other in `data`; `ends` has n + 1 offsets."""
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)

@@ -30,6 +30,7 @@ class PrefixCounter:
     """Counts the pieces of every prefix of a word (spaces first, then other characters)."""
 
     def __init__(self, model: bytes):
+        import ahocorasick
         import sentencepiece
 
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
@@ -38,12 +39,15 @@ class PrefixCounter:
         usable = [n for i, n in enumerate(names) if not (proto.is_control(i) or proto.is_byte(i) or proto.is_unknown(i))]
         if any(re.search(f"[^{_MARK}]{_MARK}", n) for n in usable):
             raise ValueError("the vocabulary has pieces that reach over the start of a word")
-        self.longest = max(map(len, usable))
-        if self.longest > 100:
+        if max(map(len, usable)) > 100:
             raise ValueError("the vocabulary has pieces of over 100 characters")
-        self.pieces = set(usable)
+        finder = ahocorasick.Automaton()
+        for name in usable:
+            finder.add_word(name, name)
+        finder.make_automaton()
+        self.found = finder.iter
         self.whole = Memo(self._is_whole, 100_000)
-        self.together = Memo(self._stay_apart, 200_000)
+        self.together = Memo(self._stay_apart, 400_000)
 
     def _split(self, text: str) -> list[str]:
         """The pieces of `text`, which is written with word marks, without the mark that
@@ -62,18 +66,26 @@ class PrefixCounter:
         """How the number of pieces changes with each character, as signed bytes: one
         more character can save no more pieces than the longest piece has characters."""
         last, counts, steps = [""], [0], []
-        known, longest, together, whole = self.pieces, self.longest, self.together, self.whole
-        for end in range(1, len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
-                if piece in known and (not last[start] or together[last[start], piece]) and whole[piece]:
-                    count = counts[start] + 1
-                    break
-            else:  # a character outside the vocabulary becomes its bytes, which never merge
-                piece, count = "", counts[-1] + len(word[end - 1].encode())
+        together, whole = self.together, self.whole
+
+        def settle(piece: str, count: int) -> None:
             steps.append((count - counts[-1]) & 255)
             counts.append(count)
             last.append(piece)
+
+        def settle_bytes(end: int) -> None:
+            # Characters outside the vocabulary become their bytes, which never merge.
+            while len(steps) < end:
+                settle("", counts[-1] + len(word[len(steps)].encode()))
+
+        for end, piece in self.found(word):  # all pieces in the word, by their ends
+            if len(steps) < end:
+                settle_bytes(end)
+            if len(steps) == end:
+                start = end + 1 - len(piece)
+                if (not last[start] or together[last[start], piece]) and whole[piece]:
+                    settle(piece, counts[start] + 1)
+        settle_bytes(len(word))
         return bytes(steps)
 
 
