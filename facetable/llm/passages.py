@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetable.llm.sequences import RollingHash, covered, window_runs, word_bounds, word_hashes
-from facetable.llm.texts import binary_array, pieces, stored, text_buffer
+from facetable.llm.texts import NULL_KEY, binary_array, chosen, intervals, pieces, stored, table, text_buffer
 from facetable.session import ship_package
 
-# Null ids take this key and so come before all others.
-_FIRST = -(1 << 63)
 _PIECE = 1 << 20
 
 
@@ -40,18 +38,6 @@ class WordPiece:
         self.run_text = np.searchsorted(self.ends, self.runs.start, side="right")
 
 
-def _chosen(hashes: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Which hashes stand in the list of their own text; `text` has each hash's text."""
-    sizes = np.diff(lists.offsets.to_numpy())
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    salt = (np.arange(len(sizes), dtype=np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return np.isin(hashes ^ salt[text], values ^ np.repeat(salt, sizes))
-
-
-def _table(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], names=list(columns))
-
-
 def repeated_windows(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """For rows of (key, text), the hashes of runs and of single windows that also start
     in a text with a smaller key: (key, runs, windows), one row for each key with any."""
@@ -62,16 +48,16 @@ def repeated_windows(texts: DataFrame, window: int, gram: int) -> DataFrame:
             runs = piece.runs
             # A text that repeats itself has the same run many times.
             _, once = np.unique(runs.content + piece.run_text.astype(np.uint64), return_index=True)
-            yield _table(anchor=runs.anchor[once], content=runs.content[once], key=piece.keys[piece.run_text[once]])
+            yield table(anchor=runs.anchor[once], content=runs.content[once], key=piece.keys[piece.run_text[once]])
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", _PIECE):
             piece = WordPiece(batch, window, gram)
             runs = piece.runs
-            wanted = _chosen(runs.content, piece.run_text, batch.column("contents"))
+            wanted = chosen(runs.content, piece.run_text, batch.column("contents"))
             places = np.flatnonzero(covered(runs.start[wanted], (runs.start + runs.count)[wanted], len(piece.starts)))
             text = np.searchsorted(piece.ends, places, side="right")
-            yield _table(window=piece.hashes.every(window)[places], key=piece.keys[text])
+            yield table(window=piece.hashes.every(window)[places], key=piece.keys[text])
 
     runs = stored(texts.mapInArrow(list_runs, "anchor long, content long, key long"), "passage-runs")
     shared = runs.groupBy("anchor").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
@@ -105,7 +91,7 @@ def cut_repeated_passages(
     """
     ship_package(docs.sparkSession)
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed", "removed")]
-    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_FIRST)).alias("key")
+    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_KEY)).alias("key")
     texts = docs.select(key, F.col(text).cast("string").alias("text"))
     found = repeated_windows(texts, window, gram)
     rows = docs.select(key, F.col(text).cast("string").alias("text"), F.struct(*others).alias("others")).join(found, "key", "left")
@@ -117,12 +103,12 @@ def cut_repeated_passages(
         for batch in pieces(batches, "text", _PIECE):
             piece = WordPiece(batch, window, gram)
             runs, n = piece.runs, len(piece.starts)
-            whole = _chosen(runs.content, piece.run_text, batch.column("runs"))
+            whole = chosen(runs.content, piece.run_text, batch.column("runs"))
             gone = covered(runs.start[whole], (runs.start + runs.count + window - 1)[whole], n)
             if len(batch.column("windows").flatten()):
                 every = piece.hashes.every(window)
                 text_of = np.searchsorted(piece.ends, np.arange(len(every)), side="right")
-                single = np.flatnonzero(_chosen(every, text_of, batch.column("windows")))
+                single = np.flatnonzero(chosen(every, text_of, batch.column("windows")))
                 gone |= covered(single, single + window, n)
             word_ends = np.concatenate([[0], piece.ends])
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[word_ends])
@@ -130,7 +116,7 @@ def cut_repeated_passages(
             kept = _joined(piece, gone, changed)
             if not rewrite_all:
                 kept = pa.compute.if_else(pa.array(changed), kept, batch.column("text"))
-            columns = [batch.column("others"), kept, pa.array(np.diff(word_ends)), pa.array(removed), _intervals(gone, word_ends)]
+            columns = [batch.column("others"), kept, pa.array(np.diff(word_ends)), pa.array(removed), intervals(gone, word_ends)]
             yield pa.RecordBatch.from_arrays(columns, names=["others", "text", "n_words", "n_removed", "removed"])
 
     out = rows.mapInArrow(cut, schema)
@@ -149,16 +135,3 @@ def _joined(piece: WordPiece, gone: np.ndarray, changed: np.ndarray) -> pa.Array
     data[ends[~last]] = 0x20  # what stood behind the word
     kept = covered(piece.starts[stays], ends + ~last, len(data)) if len(stays) else np.zeros(len(data), bool)
     return binary_array(data[kept], np.concatenate([[0], np.cumsum(kept)])[piece.byte_ends]).cast(pa.string())
-
-
-def _intervals(gone: np.ndarray, word_ends: np.ndarray) -> pa.Array:
-    """The maximal stretches of removed words of each text, counted from its first word."""
-    before = np.concatenate([[False], gone])
-    border = np.zeros(len(gone) + 1, bool)
-    border[word_ends] = True
-    starts = np.flatnonzero(gone & (~before[:-1] | border[:-1]))
-    stops = np.flatnonzero(gone & (~np.concatenate([gone[1:], [False]]) | border[1:])) + 1
-    text = np.searchsorted(word_ends[1:], starts, side="right")
-    offsets = np.searchsorted(starts, word_ends).astype(np.int32)
-    fields = [pa.array((x - word_ends[text]).astype(np.int32)) for x in (starts, stops)]
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, ["start", "end"]))

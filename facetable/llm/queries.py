@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetable.llm import byte_pairs, labelled, passages, quality_rules, shards, token_counts, toxicity
+from facetable.llm import byte_pairs, labelled, passages, quality_rules, repeated_bytes, shards, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     cut = passages.cut_repeated_passages(docs, rewrite_all=True)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), F.size("removed").alias("n_spans"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps once all strings of 200 bytes that occur more than once are
+    removed, as counts and a digest."""
+    cut = repeated_bytes.cut_repeated_strings(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from facetable.session import work_dir
 
+#: Stands for a null id where rows are joined by id; it comes before all others.
+NULL_KEY = -(1 << 63)
+
 
 class Memo(dict):
     """A cache of `compute(key)` that starts afresh when it holds `limit` entries.
@@ -71,3 +74,34 @@ def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Binary values that lie one after the other in `data`; `ends` has n + 1 offsets."""
     buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def table(**columns: np.ndarray) -> pa.RecordBatch:
+    """A batch of 64-bit integer columns."""
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], names=list(columns))
+
+
+def in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that also tell apart the texts of a batch; `text` has each hash's text."""
+    return hashes ^ ((text.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
+def chosen(hashes: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Which hashes stand in the list of their own text."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return np.isin(in_text(hashes, text), in_text(values, np.repeat(np.arange(len(sizes)), sizes)))
+
+
+def intervals(gone: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The maximal stretches of removed units (words or bytes) of each text, counted from
+    its first unit. `ends` has the n + 1 offsets of the texts."""
+    before = np.concatenate([[False], gone])
+    border = np.zeros(len(gone) + 1, bool)
+    border[ends] = True
+    starts = np.flatnonzero(gone & (~before[:-1] | border[:-1]))
+    stops = np.flatnonzero(gone & (~np.concatenate([gone[1:], [False]]) | border[1:])) + 1
+    text = np.searchsorted(ends[1:], starts, side="right")
+    offsets = np.searchsorted(starts, ends).astype(np.int32)
+    fields = [pa.array((x - ends[text]).astype(np.int32)) for x in (starts, stops)]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, ["start", "end"]))
