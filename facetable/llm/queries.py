@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetable.llm import byte_pairs, labelled, passages, quality_rules, repeated_bytes, shards, token_counts, toxicity
+from facetable.llm import byte_pairs, labelled, near_duplicates, passages, quality_rules, repeated_bytes, shards, templates, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,13 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed, as counts and a digest."""
     cut = repeated_bytes.cut_repeated_strings(_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicates.near_duplicate_classes(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, also with other names, numbers or units."""
+    return templates.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
