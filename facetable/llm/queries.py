@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetable.llm import byte_pairs, labelled, near_duplicates, passages, quality_rules, repeated_bytes, shards, templates, token_counts, toxicity
+from facetable.llm import byte_pairs, labelled, near_duplicates, neighbours, passages, quality_rules, repeated_bytes, shards, templates, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _vocabulary(name: str, folder: str | None = None) -> bytes:
+def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file of the folder that TOKENIZER_DIR names, if none is given."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -22,7 +22,7 @@ def _vocabulary(name: str, folder: str | None = None) -> bytes:
 
 def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFrame:
     """Tokens of every whole document and whether they exceed a context of `limit` tokens."""
-    counted = token_counts.with_prefix_tokens(_table(spark, sf_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
+    counted = token_counts.with_prefix_tokens(_table(spark, sf_dir, "documents"), read_vocabulary("piece_bpe_32k.model"))
     n_tokens = token_counts.total_tokens(F.col("prefix_tokens")).cast("long")
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
 
@@ -30,7 +30,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 4096) -
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every whole document and the text they decode to, as digests."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    coded = byte_pairs.encode_texts(docs, _vocabulary("byte_bpe_multi_50k.tiktoken"), packed=True)
+    coded = byte_pairs.encode_texts(docs, read_vocabulary("byte_bpe_multi_50k.tiktoken"), packed=True)
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
@@ -98,3 +98,9 @@ def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain benchmark items, also with other names, numbers or units."""
     return templates.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0").select("vec_id"))
