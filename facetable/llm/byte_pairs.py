@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from facetable.llm.texts import pieces
 from facetable.session import ship_package
@@ -110,9 +110,9 @@ def encode_texts(
     source = "source text" if text in added else text
     if text in added:
         kept = kept.withColumnRenamed(text, source)
-    schema = StructType(list(kept.schema.fields)).add(ids, "binary" if packed else "array<int>").add(decoded, "binary")
+    schema = StructType(list(kept.schema.fields)).add(ids, BinaryType() if packed else ArrayType(IntegerType())).add(decoded, BinaryType())
     if ends:
-        schema = schema.add(ends, "array<int>")
+        schema = schema.add(ends, ArrayType(IntegerType()))
 
     def lists(arrays: list[np.ndarray]) -> pa.Array:
         offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
