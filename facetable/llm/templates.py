@@ -8,6 +8,8 @@ value of the item stands for one value in the document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,24 +73,27 @@ def find_leaks(
     known = F.broadcast(known) if words.count() <= MOST_BROADCAST else known
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    templates = source.select("doc_id", template_words(marked_words(F.col("text"))).alias("words"))
-    found = templates.select("doc_id", F.posexplode(_windows(F.col("words"), window)).alias("at", "hash")).join(known, "hash")
-    found = stored(found.select("doc_id", "item_id", "at", "item_at").distinct(), "benchmark-hits")
+    # Rows that repeat an id may hold other texts.
+    source = source.withColumn("version", F.xxhash64("text"))
+    templates = source.select("doc_id", "version", template_words(marked_words(F.col("text"))).alias("words"))
+    found = templates.select("doc_id", "version", F.posexplode(_windows(F.col("words"), window)).alias("at", "hash")).join(known, "hash")
+    found = stored(found.select("doc_id", "version", "item_id", "at", "item_at").distinct(), "benchmark-hits")
 
     # Windows at the same distance belong to one occurrence of the item.
-    near = found.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "at", "item_at")).alias("hits"))
-    texts = source.join(near, source["doc_id"].eqNullSafe(near["doc_id"])).select(near["doc_id"], "hits", marked_words(F.col("text")).alias("marked"))
-    hits = texts.select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
+    near = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "at", "item_at")).alias("hits"))
+    own = (source["version"] == near["version"]) & source["doc_id"].eqNullSafe(near["doc_id"])
+    texts = source.join(near, own).select(near["doc_id"], near["version"], "hits", marked_words(F.col("text")).alias("marked"))
+    hits = texts.select("doc_id", "version", F.explode(F.transform("hits", lambda h: F.struct(
         h["item_id"].alias("item_id"), h["item_at"].alias("item_at"), (h["at"] - h["item_at"]).alias("distance"), _slots(F.col("marked"), h["at"], window).alias("slots")
-    ))).alias("hit")).select("doc_id", "hit.*")
+    ))).alias("hit")).select("doc_id", "version", "hit.*")
     hits = stored(hits.join(words.select("item_id", "item_at", "item_slots"), ["item_id", "item_at"]).distinct(), "benchmark-slots")
-    occurrence = ["doc_id", "item_id", "distance"]
+    occurrence = ["doc_id", "version", "item_id", "distance"]
     values = hits.select(*occurrence, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot")).select(*occurrence, "slot.*")
     agreeing = values.groupBy(*occurrence).agg(
         (F.countDistinct("item_slots", "slots") == F.countDistinct("item_slots")).alias("agrees"),
         F.coalesce(F.max(F.col("item_slots") != F.col("slots")), F.lit(False)).alias("reworded"),
     )
-    same = (F.col("h.item_id").eqNullSafe(F.col("a.item_id"))) & F.col("h.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("h.distance") == F.col("a.distance"))
+    same = reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"a.{c}")) for c in occurrence])
     kept = hits.alias("h").join(agreeing.where("agrees").alias("a"), same).select("h.doc_id", "h.item_id", "h.item_at", "reworded")
     leaks = kept.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.max("reworded").alias("reworded"))
     leaks = leaks.join(n_items, "item_id").where(F.col("n_windows") >= F.least("n_item", F.lit(least_windows)))
