@@ -36,13 +36,19 @@ def log_sum_exp(arr: Column, m: Column) -> Column:
     return m + F.log(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
 
 
-def softmax(arr: Column, m: Column, lse: Column) -> Column:
-    """Probabilities exp(x - lse) given the row max and its log-sum-exp."""
-    return F.transform(arr, lambda x: F.exp(x - lse))
+def _with(value: Column, arr: Column, f) -> Column:
+    """f(x, value) of every element, where `value` is computed once for the row: as the
+    one element of an outer array it can't be moved into the inner function."""
+    return F.get(F.transform(F.array(value), lambda v: F.transform(arr, lambda x: f(x, v))), F.lit(0))
+
+
+def softmax(arr: Column, lse: Column) -> Column:
+    """Probabilities exp(x - lse) given the row's log-sum-exp."""
+    return _with(lse, arr, lambda x, v: F.exp(x - v))
 
 
 def log_softmax(arr: Column, lse: Column) -> Column:
-    return F.transform(arr, lambda x: x - lse)
+    return _with(lse, arr, lambda x, v: x - v)
 
 
 def one_hot(label: Column, num_classes: int) -> Column:

@@ -21,6 +21,12 @@ HISTORY_COLUMNS = [
 ]
 
 
+def whole_json(text: Column) -> Column:
+    """The text if all of it is one JSON value, else null: as the only element of an array,
+    a value followed by anything else no longer parses."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+
+
 def _json(path: str) -> Column:
     return F.get_json_object(F.col("config"), path)
 
@@ -28,6 +34,8 @@ def _json(path: str) -> Column:
 def run_config_table(run_configs: DataFrame) -> DataFrame:
     """Typed columns from each run's JSON configuration; a missing key or
     unparseable JSON gives nulls."""
+    # Text that doesn't parse as a whole gives nulls, even if it begins with an object.
+    run_configs = run_configs.withColumn("config", whole_json(F.col("config")))
     monitor = F.regexp_extract(F.coalesce(_json("$.trainer.monitor"), F.lit("")), r"^\s*(\S+)\s+(\S+)\s*$", 0)
     has_two = monitor != ""
     mon_src = F.coalesce(_json("$.trainer.monitor"), F.lit(""))
@@ -68,7 +76,8 @@ def metric_summary(batch_metrics: DataFrame) -> DataFrame:
 
 
 def running_metrics(batch_metrics: DataFrame) -> DataFrame:
-    """The weighted running average after each batch of an epoch.
+    """The weighted running average after each batch of an epoch, 0 while the weights
+    so far add up to 0.
 
     Rows are first reduced to one per batch; the running window then covers one
     epoch's batches of one metric.
@@ -82,7 +91,7 @@ def running_metrics(batch_metrics: DataFrame) -> DataFrame:
     return per_batch.select(
         "run_id", "epoch", "phase", "metric", "batch_id",
         F.sum("_c").over(w).cast("long").alias("running_count"),
-        (F.sum("_t").over(w) / F.sum("_c").over(w)).alias("running_average"),
+        F.when(F.sum("_c").over(w) == 0, F.lit(0.0)).otherwise(F.try_divide(F.sum("_t").over(w), F.sum("_c").over(w))).alias("running_average"),
     )
 
 

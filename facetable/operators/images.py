@@ -41,23 +41,20 @@ def _valid(df: DataFrame) -> Column:
 @F.pandas_udf(T.BinaryType())
 def _to_bgr(data: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
     return pd.Series(
-        [K.to_bgr3(d, int(h), int(w), int(c)).tobytes() for d, h, w, c in zip(data, height, width, channels)]
+        [None if d is None else K.to_bgr3(d, int(h), int(w), int(c)).tobytes() for d, h, w, c in zip(data, height, width, channels)]
     )
 
 
 def load_images(images: DataFrame) -> DataFrame:
     """Valid decoded images as (path, height, width, bgr) with three B, G, R bytes
-    per pixel. Three-channel rows pass through natively; only grey and BGRA rows
-    go through the Arrow conversion."""
+    per pixel, in one pass over the table. Only the bytes of grey and BGRA images
+    are sent to the Arrow conversion."""
     ship_package(images.sparkSession)
-    v = images.where(_valid(images)).select(
-        image_path(F.col("origin")).alias("path"), "height", "width", "nChannels", "data"
+    other = F.when(F.col("nChannels") != 3, F.col("data"))
+    return images.where(_valid(images)).select(
+        image_path(F.col("origin")).alias("path"), "height", "width",
+        F.coalesce(_to_bgr(other, "height", "width", "nChannels"), "data").alias("bgr"),
     )
-    native = v.where(F.col("nChannels") == 3).select("path", "height", "width", F.col("data").alias("bgr"))
-    converted = v.where(F.col("nChannels") != 3).select(
-        "path", "height", "width", _to_bgr("data", "height", "width", "nChannels").alias("bgr")
-    )
-    return native.unionByName(converted)
 
 
 def image_quarantine(images: DataFrame) -> DataFrame:
@@ -326,8 +323,11 @@ def _paste_udf(own: pd.Series, partner: pd.Series, size: pd.Series, box: pd.Data
     return pd.Series(out)
 
 
-def cutmix_images(batches: DataFrame, pairs: DataFrame, plan: DataFrame, labels: DataFrame, tensors: DataFrame) -> DataFrame:
-    """Paste each partner's box into the samples of applied batches.
+def cutmix_images(batches: DataFrame, pairs: DataFrame, plan: DataFrame, labels: DataFrame, tensors: DataFrame,
+                  grid: int = 7) -> DataFrame:
+    """Paste each partner's box into the samples of applied batches. The plan's box lies
+    on a grid of `grid` x `grid` cells and is scaled to each tensor, so for sizes that
+    are multiples of the grid the pasted share is exactly 1 - lam.
 
     Two joins bring the own and the partner tensor to each (epoch, sample) row;
     the batch plan has one row per batch and joins on (epoch, batch_id).
@@ -345,7 +345,8 @@ def cutmix_images(batches: DataFrame, pairs: DataFrame, plan: DataFrame, labels:
         .join(other, F.col("partner_id") == F.col("_partner_path"), "left")
     )
     on = F.col("applied") & F.col("_partner").isNotNull()
-    box = F.struct(*[F.when(on, F.col(c)).alias(c) for c in ("x1", "y1", "x2", "y2")])
+    scaled = lambda c: _round(F.col(c) * F.col("size") / F.lit(float(grid)))
+    box = F.struct(*[F.when(on, scaled(c)).alias(c) for c in ("x1", "y1", "x2", "y2")])
     return rows.select(
         "epoch", "sample_id", "batch_id", "label",
         F.when(on, F.col("_plabel")).alias("label_b"),

@@ -93,12 +93,12 @@ def ingest_eval_manifest(manifest: DataFrame, image_files: DataFrame, root: str
 
 
 def eval_manifest_report(ingested: DataFrame, image_files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
-    """Lines without a file, repeated lines, and listed evaluation images that no
-    line names, as (kind, row_idx, image_id)."""
+    """Lines without a file, repeated lines, and listed evaluation images (not
+    empty) that no line names, as (kind, row_idx, image_id)."""
     prefix = f"{root}eval/images/"
     no_file = ingested.where(~F.col("has_file")).select(F.lit("line without file").alias("kind"), "row_idx", "image_id")
     repeated = ingested.where(F.col("repeat")).select(F.lit("repeated line").alias("kind"), "row_idx", "image_id")
-    listed = image_files.where(F.col("path").startswith(prefix)).select(
+    listed = image_files.where((F.col("length") > 0) & F.col("path").startswith(prefix)).select(
         F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("image_id")
     )
     orphan = listed.join(ingested.select("image_id"), "image_id", "left_anti").select(

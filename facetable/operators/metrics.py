@@ -9,8 +9,6 @@ spread over all tasks before the small final merge.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,17 +102,14 @@ def per_class_f1(scores: DataFrame, by=GROUP) -> DataFrame:
 def macro_from_confusion(conf: DataFrame, by=GROUP) -> DataFrame:
     pc = per_class_from_confusion(conf, by)
     return pc.groupBy(*by).agg(
-        F.sum("support").cast("long").alias("n"), F.count(F.lit(1)).cast("int").alias("n_classes"), F.avg("f1").alias("macro_f1")
+        F.sum("support").cast("long").alias("n"), F.count(F.lit(1)).cast("int").alias("n_classes"), F.avg("f1").alias("macro_f1"),
+        (F.sum("tp") / F.sum("support")).alias("accuracy"),
     )
 
 
-def macro_f1(scores: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES) -> DataFrame:
-    """Unweighted mean F1 over the classes present, from per-class counts summed
-    in one aggregate."""
-    rows = row_features(clean_scores(scores))
-    agg = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *class_count_sums(F.col("label"), F.col("pred"), num_classes))
-    macro, k = macro_from_sums(num_classes)
-    return agg.select(*by, "n", k.alias("n_classes"), macro.alias("macro_f1"))
+def macro_f1(scores: DataFrame, by=GROUP) -> DataFrame:
+    """Unweighted mean F1 over the classes present as a label or a prediction."""
+    return macro_from_confusion(confusion_matrix(scores, by), by).select(*by, "n", "n_classes", "macro_f1")
 
 
 def top_k_accuracy(scores: DataFrame, ks=(1, 3, 5), by=GROUP) -> DataFrame:
@@ -184,93 +179,66 @@ def soft_cross_entropy(scores: DataFrame, weights=None, reduction: str = "mean",
     return r.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), red.alias("soft_cross_entropy"))
 
 
-def soft_f1_sums(p: Column, label: Column, num_classes: int = NUM_CLASSES, prefix: str = "") -> list[Column]:
-    """Per-class aggregate expressions: sum of p[c], sum of p[c] on rows labelled c,
-    and the count of rows labelled c. 3K sums in one hash aggregate, no explode."""
-    out = []
-    for c in range(num_classes):
-        pc = F.try_element_at(p, F.lit(c + 1))
-        hit = label == c
-        out += [
-            F.sum(pc).alias(f"{prefix}_s{c}"),
-            F.sum(F.when(hit, pc).otherwise(0.0)).alias(f"{prefix}_tp{c}"),
-            F.sum(F.when(hit, 1.0).otherwise(0.0)).alias(f"{prefix}_n{c}"),
-        ]
-    return out
-
-
-def soft_f1_from_sums(num_classes: int = NUM_CLASSES, eps: float = EPS, prefix: str = "", s_prefix: str | None = None) -> Column:
-    """1 - mean over all K classes of clamp(2PR / (P + R + eps), eps, 1 - eps)."""
-    sp = prefix if s_prefix is None else s_prefix
-    fs = []
-    for c in range(num_classes):
-        tp, s, n = F.col(f"{prefix}_tp{c}"), F.col(f"{sp}_s{c}"), F.col(f"{prefix}_n{c}")
-        prec = tp / (s + F.lit(eps))
-        rec = tp / (n + F.lit(eps))
-        f = F.lit(2.0) * prec * rec / (prec + rec + F.lit(eps))
-        fs.append(F.least(F.greatest(f, F.lit(eps)), F.lit(1.0 - eps)))
-    return F.lit(1.0) - reduce(lambda x, y: x + y, fs) / F.lit(float(num_classes))
-
-
 def probabilities(z: Column, lse: Column) -> Column:
-    return F.transform(z, lambda x: F.exp(x - lse))
+    return A.softmax(z, lse)
 
 
 def soft_f1_loss(scores: DataFrame, num_classes: int = NUM_CLASSES, eps: float = EPS, by=GROUP) -> DataFrame:
-    r = row_features(clean_scores(scores)).select(*by, "label", probabilities(F.col("z"), F.col("lse")).alias("p"))
-    agg = r.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *soft_f1_sums(F.col("p"), F.col("label"), num_classes))
-    return agg.select(*by, "n", soft_f1_from_sums(num_classes, eps).alias("soft_f1_loss"))
-
-
-def class_count_sums(label: Column, pred: Column, num_classes: int = NUM_CLASSES, prefix: str = "") -> list[Column]:
-    """Per-class aggregate expressions over rows: true positives, support (rows
-    labelled c) and predictions of c. With these 3K sums the macro F1 of a group
-    comes out of the same hash aggregate as its losses."""
-    out = []
-    for c in range(num_classes):
-        out += [
-            F.sum(((label == c) & (pred == c)).cast("long")).alias(f"{prefix}_ctp{c}"),
-            F.sum((label == c).cast("long")).alias(f"{prefix}_csup{c}"),
-            F.sum((pred == c).cast("long")).alias(f"{prefix}_cprd{c}"),
-        ]
-    return out
-
-
-def macro_from_sums(num_classes: int = NUM_CLASSES, prefix: str = "") -> tuple[Column, Column]:
-    """(macro F1, number of classes present) from `class_count_sums` columns:
-    the mean of 2tp / (2tp + fp + fn) over classes present as a label or a
-    prediction. Labels outside 0..K-1 are not counted here."""
-    f1s, present = [], []
-    for c in range(num_classes):
-        tp, sup, prd = F.col(f"{prefix}_ctp{c}"), F.col(f"{prefix}_csup{c}"), F.col(f"{prefix}_cprd{c}")
-        here = (sup + prd) > 0
-        present.append(F.when(here, 1).otherwise(0))
-        f1s.append(F.when(here, 2 * tp / (sup + prd)).otherwise(0.0))
-    k = reduce(lambda a, b: a + b, present)
-    return reduce(lambda a, b: a + b, f1s) / k, k.cast("int")
+    return group_report(row_features(clean_scores(scores)), by, num_classes, eps).select(*by, "n", F.col("soft_f1").alias("soft_f1_loss"))
 
 
 def group_report(rows: DataFrame, by, num_classes: int = NUM_CLASSES, eps: float = EPS, extra=None) -> DataFrame:
     """n, accuracy, macro F1, and the three configurable losses (soft F1,
-    cross-entropy, MSE) per group, all from one hash aggregate over row features;
-    `extra` adds user aggregates {name: Column} over the same rows (columns label,
-    pred, z, lse and p)."""
+    cross-entropy, MSE) per group; `extra` adds user aggregates {name: Column} over
+    the same rows (columns label, pred, z, lse and p).
+
+    Rows are first summed per group and label, so that each row adds to some forty
+    sums. The few rows left are turned into one per class: its probability and
+    prediction totals come from all labels, its hits from its own. A label outside
+    0..K-1 is a class like any other for F1, and has no soft F1.
+    """
     extra = extra or {}
     r = rows.select(*by, "label", "pred", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p"))
-    agg = r.groupBy(*by).agg(
+    losses = {"ce": ce_row(F.col("z"), F.col("lse"), F.col("label")), "mse": mse_row(F.col("z"), F.col("label"), num_classes)}
+    classes = range(num_classes)
+    per_label = r.groupBy(*by, "label").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("pred") == F.col("label")).cast("double")).alias("_hits"),
-        F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("ce"),
-        F.avg(mse_row(F.col("z"), F.col("label"), num_classes)).alias("mse"),
-        *soft_f1_sums(F.col("p"), F.col("label"), num_classes),
-        *class_count_sums(F.col("label"), F.col("pred"), num_classes),
-        *[c.alias(name) for name, c in extra.items()],
+        F.sum((F.col("pred") == F.col("label")).cast("long")).alias("hits"),
+        F.sum(_at(F.col("p"), F.col("label"))).alias("own"),
+        *[f(c).alias(f"{name}_{kind}") for name, c in losses.items() for kind, f in (("sum", F.sum), ("n", F.count))],
+        *[F.sum(F.try_element_at("p", F.lit(c + 1))).alias(f"p{c}") for c in classes],
+        *[F.sum((F.col("pred") == c).cast("long")).alias(f"predicted{c}") for c in classes],
+    )
+    own = ["n", "hits", "own", "ce_sum", "ce_n", "mse_sum", "mse_n"]
+    none = {c: F.lit(None).cast(per_label.schema[c].dataType).alias(c) for c in own}
+    sides = [
+        F.struct(F.lit(c).alias("class"), F.col(f"p{c}").alias("p"), F.col(f"predicted{c}").alias("predicted"), *none.values())
+        for c in classes
+    ]
+    zero = [F.lit(0.0).alias("p"), F.lit(0).cast("long").alias("predicted")]
+    sides.append(F.struct(F.col("label").cast("int").alias("class"), *zero, *own))
+    per_class = per_label.select(*by, F.explode(F.array(*sides)).alias("s")).select(*by, "s.*").groupBy(*by, "class").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("p", "predicted", *own)]
+    )
+    seen = F.col("n") + F.col("predicted")
+    precision, recall = F.col("own") / (F.col("p") + F.lit(eps)), F.col("own") / (F.col("n") + F.lit(eps))
+    soft = F.lit(2.0) * precision * recall / (precision + recall + F.lit(eps))
+    soft = F.least(F.greatest(soft, F.lit(eps)), F.lit(1.0 - eps))
+    f1 = per_class.select(
+        "*", F.when(seen > 0, 2 * F.col("hits") / seen).alias("f1"), F.when(F.col("class").between(0, num_classes - 1), soft).alias("soft")
     )
-    macro, k = macro_from_sums(num_classes)
-    return agg.select(
-        *by, "n", (F.col("_hits") / F.col("n")).alias("accuracy"), "ce", "mse",
-        soft_f1_from_sums(num_classes, eps).alias("soft_f1"), macro.alias("macro_f1"), k.alias("n_classes"), *extra,
+    out = f1.groupBy(*by).agg(
+        F.sum("n").cast("long").alias("n"),
+        (F.sum("hits") / F.sum("n")).alias("accuracy"),
+        *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(c) for c in losses],
+        (F.lit(1.0) - F.sum("soft") / F.lit(float(num_classes))).alias("soft_f1"),
+        F.avg("f1").alias("macro_f1"),
+        F.count("f1").cast("int").alias("n_classes"),
     )
+    if extra:
+        more = r.groupBy(*by).agg(*[c.alias(name) for name, c in extra.items()])
+        out = out.join(more, by)
+    return out
 
 
 def choose_loss(loss_name: Column) -> Column:
@@ -298,16 +266,12 @@ def evaluate_run(scores: DataFrame, configs: DataFrame, by=GROUP, num_classes: i
     return out.select(*by, "n", choose_loss(F.col("_loss_name")).alias("loss"), "accuracy", "macro_f1", *extra)
 
 
-def per_batch_epoch_metrics(scores: DataFrame, by=GROUP, num_classes: int = NUM_CLASSES) -> DataFrame:
+def per_batch_epoch_metrics(scores: DataFrame, by=GROUP) -> DataFrame:
     """Unweighted means over batches of per-batch accuracy and macro F1."""
-    rows = row_features(clean_scores(scores))
-    batch = rows.groupBy(*by, "batch_id").agg(
-        F.avg((F.col("pred") == F.col("label")).cast("double")).alias("_acc"),
-        *class_count_sums(F.col("label"), F.col("pred"), num_classes),
-    )
-    macro, _k = macro_from_sums(num_classes)
-    return batch.select(*by, "_acc", macro.alias("_f1")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_batches"), F.avg("_acc").alias("mean_accuracy"), F.avg("_f1").alias("mean_macro_f1")
+    batch = [*by, "batch_id"]
+    per_batch = macro_from_confusion(confusion_matrix(scores, batch), batch)
+    return per_batch.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_batches"), F.avg("accuracy").alias("mean_accuracy"), F.avg("macro_f1").alias("mean_macro_f1")
     )
 
 
@@ -338,50 +302,40 @@ def run_leaderboard(evaluated: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def cutmix_train_rows(scores: DataFrame, configs: DataFrame) -> DataFrame:
-    """Clean 'train' rows of runs configured with CutMix."""
+    """'train' rows of runs configured with CutMix, without NaN logits and with exact
+    repeats counted once. Rows without a label are kept."""
     runs = configs.where(F.coalesce(F.col("cutmix"), F.lit(False))).select("run_id")
-    return clean_scores(scores.where(F.col("phase") == "train")).join(runs, "run_id", "left_semi")
+    rows = scores.where((F.col("phase") == "train") & ~A.has_nan(F.col("logits"))).dropDuplicates()
+    return rows.join(runs, "run_id", "left_semi")
 
 
 def mixed_loss(scores: DataFrame, configs: DataFrame, num_classes: int = NUM_CLASSES, eps: float = EPS) -> DataFrame:
     """Per CutMix batch: lam * L(label) + (1 - lam) * L(label_b) with the run's
-    configured loss (soft F1 or cross-entropy); L(label) on unmixed batches."""
+    configured loss over the rows that have that label; L(label) on unmixed batches.
+    `n` counts all rows of the batch."""
     by = ["run_id", "epoch", "batch_id"]
-    rows = row_features(cutmix_train_rows(scores, configs)).select(
-        *by, "label", "label_b", "lam", "z", "lse", probabilities(F.col("z"), F.col("lse")).alias("p")
-    )
-    agg = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("lam").alias("lam"),
-        F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label"))).alias("_ce_a"),
-        F.avg(ce_row(F.col("z"), F.col("lse"), F.col("label_b"))).alias("_ce_b"),
-        *soft_f1_sums(F.col("p"), F.col("label"), num_classes, "a"),
-        *[
-            e
-            for c in range(num_classes)
-            for e in (
-                F.sum(F.when(F.col("label_b") == c, F.try_element_at(F.col("p"), F.lit(c + 1))).otherwise(0.0)).alias(f"b_tp{c}"),
-                F.sum(F.when(F.col("label_b") == c, 1.0).otherwise(0.0)).alias(f"b_n{c}"),
-            )
-        ],
+    rows = row_features(cutmix_train_rows(scores, configs))
+    batches = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.max("lam").alias("lam"))
+    sides = F.array(F.struct(F.lit("own").alias("side"), "label"), F.struct(F.lit("partner").alias("side"), F.col("label_b").alias("label")))
+    sided = rows.select(*by, "pred", "z", "lse", F.explode(sides).alias("s")).select(*by, "pred", "z", "lse", "s.*")
+    report = group_report(sided.where(F.col("label").isNotNull()), [*by, "side"], num_classes, eps)
+    report = report.join(configs.select("run_id", F.col("loss").alias("_loss_name")), "run_id", "left")
+    loss = choose_loss(F.col("_loss_name"))
+    losses = report.groupBy(*by).agg(
+        F.max(F.when(F.col("side") == "own", loss)).alias("own"), F.max(F.when(F.col("side") == "partner", loss)).alias("partner")
     )
-    f1a = soft_f1_from_sums(num_classes, eps, "a")
-    f1b = soft_f1_from_sums(num_classes, eps, "b", s_prefix="a")
-    cfg = configs.select("run_id", F.col("loss").alias("_loss_name"))
-    j = agg.join(cfg, "run_id", "left")
-    la = F.when(F.col("_loss_name") == "F1_loss", f1a).when(F.col("_loss_name") == "CE_loss", F.col("_ce_a"))
-    lb = F.when(F.col("_loss_name") == "F1_loss", f1b).when(F.col("_loss_name") == "CE_loss", F.col("_ce_b"))
     lam = F.col("lam")
-    mixed = F.when(lam.isNotNull(), lam * la + (F.lit(1.0) - lam) * lb).otherwise(la)
-    return j.select(*by, "n", "lam", mixed.alias("mixed_loss"))
+    mixed = F.when(lam.isNotNull(), lam * F.col("own") + (F.lit(1.0) - lam) * F.col("partner")).otherwise(F.col("own"))
+    return batches.join(losses, by, "left").select(*by, "n", "lam", mixed.alias("mixed_loss"))
 
 
 def mixed_accuracy(scores: DataFrame, configs: DataFrame) -> DataFrame:
-    """Accuracy crediting both labels by their weights on CutMix training rows."""
+    """Accuracy crediting both labels by their weights on CutMix training rows; a
+    missing label earns no credit."""
     rows = row_features(cutmix_train_rows(scores, configs))
-    hit_a = (F.col("pred") == F.col("label")).cast("double")
-    hit_b = F.coalesce((F.col("pred") == F.col("label_b")).cast("double"), F.lit(0.0))
-    credit = F.when(F.col("lam").isNotNull(), F.col("lam") * hit_a + (F.lit(1.0) - F.col("lam")) * hit_b).otherwise(hit_a)
+    hit = lambda label: F.coalesce((F.col("pred") == F.col(label)).cast("double"), F.lit(0.0))
+    lam = F.col("lam")
+    credit = F.when(lam.isNotNull(), lam * hit("label") + (F.lit(1.0) - lam) * hit("label_b")).otherwise(hit("label"))
     return rows.groupBy("run_id", "epoch").agg(F.count(F.lit(1)).alias("n"), F.avg(credit).alias("mixed_accuracy"))
 
 

@@ -27,8 +27,9 @@ def stratum_quotas(people: DataFrame, size: float = 0.1) -> DataFrame:
     everything = Window.partitionBy(F.lit(1))
     n = F.sum("n_s").over(everything)
     with_v = counts.select("stratum", "n_s", n.alias("n"), F.ceil(n * F.lit(float(size))).alias("v"))
-    exact = F.col("n_s") * F.col("v") / F.col("n")
-    with_base = with_v.select("*", F.floor(exact).alias("base"), (exact - F.floor(exact)).alias("rem"))
+    # Whole numbers, so that equal remainders tie.
+    places = F.col("n_s") * F.col("v")
+    with_base = with_v.select("*", (places % F.col("n")).alias("rem")).withColumn("base", F.expr("(n_s * v) div n"))
     order = Window.partitionBy(F.lit(1)).orderBy(F.col("rem").desc(), F.col("stratum").asc_nulls_last())
     extra = F.col("v") - F.sum("base").over(everything)
     return with_base.select(
@@ -102,41 +103,29 @@ def split_class_counts(manifest: DataFrame) -> DataFrame:
 
 def class_distribution(rows: DataFrame) -> DataFrame:
     """People and images per split by age, age band, gender, gender and band (all
-    from originals) and by class (originals and copies)."""
-    orig = F.col("variant") == "orig"
-    keys = F.array(
-        F.struct(F.lit("age").alias("grouping"), F.col("age").alias("value"), orig.alias("use")),
-        F.struct(F.lit("age_band").alias("grouping"), F.col("age_band").alias("value"), orig.alias("use")),
-        F.struct(F.lit("gender").alias("grouping"), F.col("gender_code").alias("value"), orig.alias("use")),
-        F.struct(
-            F.lit("gender_band").alias("grouping"), (F.col("gender_code") * 3 + F.col("age_band")).alias("value"), orig.alias("use")
-        ),
-        F.struct(F.lit("label").alias("grouping"), F.col("label").alias("value"), F.lit(True).alias("use")),
+    from originals) and by class (originals and copies). Images are counted per person
+    and class first, so only those few rows are repeated for each grouping."""
+    person = ["split", "profile", "age", "age_band", "gender_code", "label"]
+    counts = rows.groupBy(*person).agg(
+        F.sum((F.col("variant") == "orig").cast("long")).alias("originals"), F.count(F.lit(1)).alias("images")
     )
-    exploded = rows.select("split", "profile", F.explode(F.filter(keys, lambda k: k["use"])).alias("k")).select(
-        "split", "profile", F.col("k.grouping").alias("grouping"), F.col("k.value").cast("int").alias("value")
-    )
-    per_person = exploded.groupBy("split", "grouping", "value", "profile").agg(F.count(F.lit(1)).alias("_n"))
+    band = F.col("gender_code") * 3 + F.col("age_band")
+    groupings = {"age": F.col("age"), "age_band": F.col("age_band"), "gender": F.col("gender_code"), "gender_band": band}
+    keys = [F.struct(F.lit(g).alias("grouping"), v.cast("int").alias("value"), F.col("originals").alias("n")) for g, v in groupings.items()]
+    keys.append(F.struct(F.lit("label").alias("grouping"), F.col("label").cast("int").alias("value"), F.col("images").alias("n")))
+    exploded = counts.select("split", "profile", F.explode(F.array(*keys)).alias("k")).select("split", "profile", "k.*").where("n > 0")
+    per_person = exploded.groupBy("split", "grouping", "value", "profile").agg(F.sum("n").alias("n"))
     return per_person.groupBy("split", "grouping", "value").agg(
-        F.count(F.lit(1)).alias("n_people"), F.sum("_n").cast("long").alias("n_images")
+        F.count(F.lit(1)).alias("n_people"), F.sum("n").cast("long").alias("n_images")
     )
 
 
-def approx_people_per_class(manifest: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct people per split and class (HyperLogLog, 1% standard
-    error), made exact for groups whose estimate is at most `exact_below`: those
-    groups are small, so their exact distinct count is cheap."""
-    approx = manifest.groupBy("split", "label").agg(
-        F.approx_count_distinct("profile", rsd).alias("_est"), F.count(F.lit(1)).alias("n_images")
-    )
-    small = approx.where(F.col("_est") <= exact_below).select("split", "label")
-    exact = (
-        manifest.join(small, ["split", "label"], "left_semi")
-        .groupBy("split", "label", "profile").agg(F.lit(1).alias("_one"))
-        .groupBy("split", "label").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, ["split", "label"], "left").select(
-        "split", "label", F.coalesce("_exact", "_est").cast("long").alias("n_people_approx"), "n_images"
+def approx_people_per_class(manifest: DataFrame) -> DataFrame:
+    """Approximate distinct people per split and class, from one theta sketch of 2**14
+    values for each group: exact up to that many people, then within about 1%."""
+    return manifest.groupBy("split", "label").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("profile", 14)).cast("long").alias("n_people_approx"),
+        F.count(F.lit(1)).alias("n_images"),
     )
 
 

@@ -72,12 +72,6 @@ def labelled_quarantine(spark: SparkSession, data_dir: str, root: str = DATA_ROO
     return D.labelled_quarantine(_t(spark, data_dir, "image_files"), root)
 
 
-def write_labelled_files(spark: SparkSession, data_dir: str, out_dir: str, root: str = DATA_ROOT) -> None:
-    """Write the labelled table partitioned by variant, and its quarantine."""
-    labelled_files(spark, data_dir, root).write.mode("overwrite").partitionBy("variant").parquet(f"{out_dir}/labelled_files")
-    labelled_quarantine(spark, data_dir, root).write.mode("overwrite").parquet(f"{out_dir}/labelled_files_quarantine")
-
-
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.ingest_profiles(_t(spark, data_dir, "profiles"))
 
@@ -88,11 +82,6 @@ def profile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.profile_quarantine(_t(spark, data_dir, "profiles"))
 
 
-def write_ingested_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    ingest_profiles(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/profiles_clean")
-    D.profile_quarantine(_t(spark, data_dir, "profiles")).write.mode("overwrite").parquet(f"{out_dir}/profiles_quarantine")
-
-
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.label_conflicts(_t(spark, data_dir, "profiles"))
 
@@ -113,17 +102,6 @@ def person_split(spark: SparkSession, data_dir: str, size: float = 0.1, seed: in
     return S.person_split(people, size, seed)
 
 
-def write_person_split(spark: SparkSession, data_dir: str, out_dir: str, size: float = 0.1, seed: int = 0) -> None:
-    person_split(spark, data_dir, size, seed).write.mode("overwrite").parquet(f"{out_dir}/person_split")
-
-
-def write_training_manifest(spark: SparkSession, data_dir: str, out_dir: str, size: float = 0.1, seed: int = 0) -> None:
-    """The training manifest, partitioned by split so a run reads one side only."""
-    training_manifest(spark, data_dir, size, seed).write.mode("overwrite").partitionBy("split").parquet(
-        f"{out_dir}/training_manifest"
-    )
-
-
 def training_rows(spark: SparkSession, data_dir: str, size: float = 0.1, seed: int = 0, root: str = DATA_ROOT) -> DataFrame:
     return S.training_rows(labelled_files(spark, data_dir, root), person_split(spark, data_dir, size, seed))
 
@@ -143,7 +121,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_people_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.approx_people_per_class(materialize(training_manifest(spark, data_dir)))
+    return S.approx_people_per_class(training_manifest(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, size=0.1, seed: int = 0) -> DataFrame:
@@ -153,7 +131,8 @@ def holdout_split(spark: SparkSession, data_dir: str, size=0.1, seed: int = 0) -
 def assign_batches(
     spark: SparkSession, data_dir: str, batch_size: int = 256, epochs: int = 3, shuffle: bool = True, seed: int = 0
 ) -> DataFrame:
-    train = training_manifest(spark, data_dir).where(F.col("split") == "train").select("sample_id")
+    # Stored once: bucket counts and ranks both read the ids.
+    train = materialize(training_manifest(spark, data_dir).where(F.col("split") == "train").select("sample_id"))
     return S.assign_batches(train, batch_size, epochs, shuffle, seed)
 
 

@@ -178,9 +178,9 @@ WHERE p.ok AND (coalesce(r.gender <> p.gender, true) OR coalesce(r.age <> p.age,
 PERSON_SPLIT_SQL = f"""
 WITH people AS (SELECT path, stratum FROM ({INGEST_PROFILES_SQL})),
 counts AS (SELECT stratum, count(*) AS n_s FROM people GROUP BY stratum),
-tot AS (SELECT sum(n_s) AS n, ceil(sum(n_s) * 0.1::DOUBLE) AS v FROM counts),
+tot AS (SELECT sum(n_s)::BIGINT AS n, ceil(sum(n_s) * 0.1::DOUBLE)::BIGINT AS v FROM counts),
 q0 AS (
-  SELECT c.stratum, t.v, floor(c.n_s * t.v / t.n) AS base, c.n_s * t.v / t.n - floor(c.n_s * t.v / t.n) AS rem
+  SELECT c.stratum, t.v, (c.n_s * t.v) // t.n AS base, (c.n_s * t.v) % t.n AS rem
   FROM counts c, tot t
 ),
 q1 AS (

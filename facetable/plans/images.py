@@ -10,15 +10,15 @@ from facetable.functions.labels import folder_age
 from facetable.functions.paths import segment, strip_root
 from facetable.operators import images as IM
 from facetable.operators import splits as S
-from facetable.operators.features import SeededConvNet, extract_features as _extract
+from facetable.operators.features import SeededConvNet, load_networks, network_logits, network_maps
+from facetable.operators.features import extract_features as _extract
 from facetable.operators.ranking import hash_rank
 from facetable.plans import datasets as DS
-from facetable.session import materialize, spread, wide_row_settings
+from facetable.session import materialize, spread
 from facetable.sources.tables import DATA_ROOT, image_root, read_table
 
 
 def _images(spark, data_dir):
-    wide_row_settings(spark)
     return read_table(spark, data_dir, "images")
 
 
@@ -91,11 +91,6 @@ def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0, extra_c
     return IM.oversample_images(plan, IM.load_images(spread(candidates)))
 
 
-def write_oversampled(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 0) -> None:
-    """Store the copies as one table per variant tree (partitioned by variant)."""
-    oversample_images(spark, data_dir, seed).write.mode("overwrite").partitionBy("variant").parquet(f"{out_dir}/oversampled")
-
-
 def sample_tensors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT, training_only: bool = False) -> DataFrame:
     """Preprocessed tensors keyed by sample_id (the path under the data root). With
     `training_only`, images outside the original and copy trees (evaluation
@@ -177,3 +172,13 @@ def extract_features(spark: SparkSession, data_dir: str, network=None, model_id:
     (by default a small seeded convolutional network)."""
     net = network if network is not None else SeededConvNet(0)
     return _extract(sample_tensors(spark, data_dir), net, model_id)
+
+
+def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logits and predicted class of every decoded image under each supplied network."""
+    return network_logits(sample_tensors(spark, data_dir), load_networks(read_table(spark, data_dir, "networks")))
+
+
+def image_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map after each reduction of every decoded image under each supplied network."""
+    return network_maps(sample_tensors(spark, data_dir), load_networks(read_table(spark, data_dir, "networks")))

@@ -74,17 +74,6 @@ def eval_submission(spark: SparkSession, data_dir: str, model_id: str = "head-li
     return eval_scores(spark, data_dir, model_id)
 
 
-def write_submission(spark: SparkSession, data_dir: str, out_dir: str, model_id: str = "head-lin-a",
-                     single_file: bool = False) -> None:
-    """Write the submission CSV (header ImageID,ans) in manifest order, and the
-    lines without a usable vector."""
-    from facetable.sources.sinks import write_ordered_csv
-
-    sub = eval_scores(spark, data_dir, model_id)
-    write_ordered_csv(sub, f"{out_dir}/submission", "row_idx", ["ImageID", "ans"], single_file)
-    sub.where(F.col("ans").isNull()).write.mode("overwrite").parquet(f"{out_dir}/submission_missing_vectors")
-
-
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.upsert_predictions(_t(spark, data_dir, "eval_manifest"), _t(spark, data_dir, "scores"))
 
@@ -110,15 +99,6 @@ def eval_manifest_report(spark: SparkSession, data_dir: str, root: str = DATA_RO
     return LG.eval_manifest_report(ingest_eval_manifest(spark, data_dir, root), _t(spark, data_dir, "image_files"), root)
 
 
-def write_eval_manifest(spark: SparkSession, data_dir: str, out_dir: str, root: str = DATA_ROOT) -> None:
-    """Write the manifest sorted by line position, and its report."""
-    m = ingest_eval_manifest(spark, data_dir, root)
-    m.orderBy("row_idx").write.mode("overwrite").parquet(f"{out_dir}/eval_manifest")
-    LG.eval_manifest_report(m, _t(spark, data_dir, "image_files"), root).write.mode("overwrite").parquet(
-        f"{out_dir}/eval_manifest_report"
-    )
-
-
 # ---------------------------------------------------------------- training
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from facetable.operators import ensembles as E
 from facetable.operators import history as H
 from facetable.operators import logs as LG
 from facetable.operators import metrics as M
@@ -102,10 +103,6 @@ def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.prediction_log(_scores(spark, data_dir))
 
 
-def write_prediction_log(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    prediction_log(spark, data_dir).write.mode("overwrite").partitionBy("run_id", "epoch").parquet(f"{out_dir}/prediction_log")
-
-
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.split_leakage_check(_scores(spark, data_dir))
 
@@ -129,10 +126,6 @@ def epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.epoch_history(_metrics(spark, data_dir))
 
 
-def write_epoch_history(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    epoch_history(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/epoch_history")
-
-
 def best_so_far(spark: SparkSession, data_dir: str, metric: str = "Val_loss", mode: str = "min") -> DataFrame:
     return H.best_so_far(epoch_history(spark, data_dir), metric, mode)
 
@@ -143,3 +136,13 @@ def early_stop(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFr
 
 def run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.run_monitor(_metrics(spark, data_dir), run_config_table(spark, data_dir))
+
+
+def persistent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation photos that most runs misclassify."""
+    return E.persistent_errors(_scores(spark, data_dir))
+
+
+def sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How runs with each hyperparameter value did on validation."""
+    return E.sweep_report(run_leaderboard(spark, data_dir), read_table(spark, data_dir, "run_configs"))

@@ -176,7 +176,7 @@ _CUTMIX_ROWS = f"""
 WITH cfg AS ({RUN_CONFIG_TABLE_SQL}),
 clean AS (
   SELECT DISTINCT s.* FROM scores s JOIN cfg ON s.run_id = cfg.run_id
-  WHERE cfg.cutmix AND s.phase = 'train' AND s.label IS NOT NULL AND len(list_filter(s.logits, lambda x: isnan(x))) = 0
+  WHERE cfg.cutmix AND s.phase = 'train' AND len(list_filter(s.logits, lambda x: isnan(x))) = 0
 ), f AS (
   SELECT *, CAST(logits AS DOUBLE[]) AS z FROM clean
 ), g AS (
@@ -195,37 +195,34 @@ FROM g GROUP BY run_id, epoch
 """
 
 MIXED_LOSS_SQL = _CUTMIX_ROWS + """
-, p AS (SELECT run_id, epoch, batch_id, label, label_b, list_transform(z, lambda x: exp(x - lse)) AS p FROM g),
-e AS (SELECT run_id, epoch, batch_id, label, label_b, c, p[c + 1] AS pc FROM p CROSS JOIN range(0, 18) t(c)),
-s AS (
-  SELECT run_id, epoch, batch_id, c, sum(pc) AS s,
-    sum(CASE WHEN label = c THEN pc ELSE 0.0 END) AS tpa, sum(CASE WHEN label = c THEN 1.0 ELSE 0.0 END) AS na,
-    sum(CASE WHEN label_b = c THEN pc ELSE 0.0 END) AS tpb, sum(CASE WHEN label_b = c THEN 1.0 ELSE 0.0 END) AS nb
-  FROM e GROUP BY run_id, epoch, batch_id, c
+, y AS (
+  SELECT run_id, epoch, batch_id, 'own' AS side, label AS y, z, lse FROM g WHERE label IS NOT NULL
+  UNION ALL SELECT run_id, epoch, batch_id, 'partner', label_b, z, lse FROM g WHERE label_b IS NOT NULL
 ),
-pr AS (
-  SELECT *, tpa / (s + 1e-7) AS pa, tpa / (na + 1e-7) AS ra, tpb / (s + 1e-7) AS pb, tpb / (nb + 1e-7) AS rb FROM s
+e AS (SELECT run_id, epoch, batch_id, side, y, c, exp(z[c + 1] - lse) AS pc FROM y CROSS JOIN range(0, 18) t(c)),
+s AS (
+  SELECT run_id, epoch, batch_id, side, c, sum(pc) AS s,
+    sum(CASE WHEN y = c THEN pc ELSE 0.0 END) AS tp, sum(CASE WHEN y = c THEN 1.0 ELSE 0.0 END) AS n
+  FROM e GROUP BY ALL
 ),
+pr AS (SELECT *, tp / (s + 1e-7) AS p, tp / (n + 1e-7) AS r FROM s),
 sf AS (
-  SELECT run_id, epoch, batch_id,
-    1.0 - avg(greatest(least(2 * pa * ra / (pa + ra + 1e-7), 1 - 1e-7), 1e-7)) AS f1a,
-    1.0 - avg(greatest(least(2 * pb * rb / (pb + rb + 1e-7), 1 - 1e-7), 1e-7)) AS f1b
-  FROM pr GROUP BY run_id, epoch, batch_id
+  SELECT run_id, epoch, batch_id, side, 1.0 - avg(greatest(least(2 * p * r / (p + r + 1e-7), 1 - 1e-7), 1e-7)) AS f1
+  FROM pr GROUP BY ALL
 ),
-b AS (
-  SELECT run_id, epoch, batch_id, count(*)::BIGINT AS n, max(lam) AS lam,
-    avg(lse - z[label + 1]) AS cea, avg(lse - z[label_b + 1]) AS ceb
-  FROM g GROUP BY run_id, epoch, batch_id
-),
-j AS (
-  SELECT b.*, sf.f1a, sf.f1b, cfg.loss FROM b JOIN sf USING (run_id, epoch, batch_id) LEFT JOIN cfg USING (run_id)
+o AS (
+  SELECT run_id, epoch, batch_id, side, avg(lse - z[y + 1]) AS ce,
+    avg((list_sum(list_transform(z, lambda x: x * x)) + 1.0 - 2.0 * z[y + 1]) / 18.0) AS mse
+  FROM y GROUP BY ALL
 ),
 l AS (
-  SELECT *, CASE loss WHEN 'F1_loss' THEN f1a WHEN 'CE_loss' THEN cea END AS la,
-            CASE loss WHEN 'F1_loss' THEN f1b WHEN 'CE_loss' THEN ceb END AS lb FROM j
-)
-SELECT run_id, epoch, batch_id, n, lam, CASE WHEN lam IS NOT NULL THEN lam * la + (1 - lam) * lb ELSE la END AS mixed_loss
-FROM l
+  SELECT run_id, epoch, batch_id, side, CASE loss WHEN 'F1_loss' THEN f1 WHEN 'CE_loss' THEN ce WHEN 'MSE' THEN mse END AS l
+  FROM sf JOIN o USING (run_id, epoch, batch_id, side) JOIN cfg USING (run_id)
+),
+b AS (SELECT run_id, epoch, batch_id, count(*)::BIGINT AS n, max(lam) AS lam FROM g GROUP BY ALL)
+SELECT b.*, CASE WHEN lam IS NOT NULL THEN lam * a.l + (1 - lam) * p.l ELSE a.l END AS mixed_loss
+FROM b LEFT JOIN (FROM l WHERE side = 'own') a USING (run_id, epoch, batch_id)
+LEFT JOIN (FROM l WHERE side = 'partner') p USING (run_id, epoch, batch_id)
 """
 
 PREDICT_CLASS_SQL = """
@@ -306,7 +303,7 @@ FROM m GROUP BY run_id, epoch, phase, metric
 RUNNING_METRICS_SQL = _METRICS + """
 , b AS (SELECT run_id, epoch, phase, metric, batch_id, sum(value * n) AS t, sum(n) AS c FROM m GROUP BY ALL)
 SELECT run_id, epoch, phase, metric, batch_id,
-  sum(c) OVER w::BIGINT AS running_count, sum(t) OVER w / sum(c) OVER w AS running_average
+  sum(c) OVER w::BIGINT AS running_count, CASE WHEN sum(c) OVER w = 0 THEN 0.0 ELSE sum(t) OVER w / sum(c) OVER w END AS running_average
 FROM b
 WINDOW w AS (PARTITION BY run_id, epoch, phase, metric ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """

@@ -25,6 +25,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Image rows are wide: a batch is bounded by its bytes, not only by its rows.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
@@ -93,20 +95,6 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     return df.repartition(want)
 
 
-def wide_row_settings(spark: SparkSession, rows: int = 256) -> None:
-    """Bound the rows per columnar read batch and per Arrow batch for tables of
-    images: a 512 x 384 RGB image is 590 KB, so the defaults (4096 rows per Parquet
-    batch, 10000 rows per Arrow batch) would hold gigabytes per task. Settings that
-    are already lower are kept."""
-    for key, default in (
-        ("spark.sql.parquet.columnarReaderBatchSize", 4096),
-        ("spark.sql.execution.arrow.maxRecordsPerBatch", 10000),
-    ):
-        current = int(spark.conf.get(key, str(default)))
-        if current > rows:
-            spark.conf.set(key, str(rows))
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's outputs under the session's checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

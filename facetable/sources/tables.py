@@ -41,13 +41,12 @@ def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """The evaluation CSV with `row_idx`, its line position.
 
-    Files are read whole (not split), so the order of `_metadata` file name and
-    `monotonically_increasing_id` within a file is the line order. The rank is
+    Splits of a file are numbered in order, so the order of `_metadata` file name and
+    `monotonically_increasing_id` is the line order. The rank is
     computed over (file, id) pairs, which Spark sorts in a distributed way.
     """
     raw = (
         spark.read.option("header", True).option("inferSchema", False)
-        .option("maxPartitionBytes", str(1 << 40))
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_mid"))
     )
