@@ -116,10 +116,11 @@ class ClauseScorer:
 STEM_LENGTHS = range(4, 9)
 
 
-def learn_stems(sample: DataFrame, least_texts: int = 6, least_ratio: float = 4.0, most: int = 3000) -> dict[str, float]:
+def learn_stems(sample: DataFrame, least_evidence: float = 15.0, least_ratio: float = 4.0, most: int = 3000) -> dict[str, float]:
     """Word beginnings of 4 to 8 letters, and whole words (with a `$`), that toxic texts of
     the sample use at least `least_ratio` times as often, with the logarithm of that ratio.
-    At most `most`, those that tell most first."""
+    Uses times that logarithm must reach `least_evidence`, so that chance finds stay out. At
+    most `most`, those that tell most first."""
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}']+"), lambda w: F.length(w) >= 3)
     used = sample.select("label", F.explode(F.array_distinct(words)).alias("word"))
     counts = used.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -131,7 +132,8 @@ def learn_stems(sample: DataFrame, least_texts: int = 6, least_ratio: float = 4.
     by_stem = counts.select("toxic", "clean", F.explode(stems).alias("stem")).where("stem is not null")
     by_stem = by_stem.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * F.lit(total["clean"] / total["toxic"])
-    told = by_stem.where((F.col("toxic") >= least_texts) & (ratio >= least_ratio)).select("stem", F.log(ratio).alias("weight"), "toxic")
+    told = by_stem.where((F.col("toxic") * F.log(ratio) >= least_evidence) & (ratio >= least_ratio))
+    told = told.select("stem", F.log(ratio).alias("weight"), "toxic")
     best = told.orderBy(F.desc(F.col("toxic") * F.col("weight")), "stem").limit(most)
     return {r["stem"]: r["weight"] for r in best.collect()}
 
