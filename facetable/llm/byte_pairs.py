@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,12 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def _shared_coder(ranks: bytes) -> BytePairCoder:
+    """A coder that a worker process keeps from task to task, with the pieces it knows."""
+    return BytePairCoder(ranks)
+
+
 def encode_texts(
     docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids", decoded: str = "decoded", ends: str | None = None, packed: bool = False
 ) -> DataFrame:
@@ -119,7 +126,7 @@ def encode_texts(
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder(ranks)
+        coder = _shared_coder(ranks)
         lengths = np.array(list(map(len, coder.tokens)))
         for batch in pieces(batches, source, 1 << 20):
             found = [coder.encode(t or "") for t in batch.column(source).to_pylist()]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class PrefixCounter:
         finder.make_automaton()
         self.found = finder.iter
         self.whole = Memo(self._is_whole, 100_000)
-        self.together = Memo(self._stay_apart, 400_000)
+        self.together = Memo(self._stay_apart, 600_000)
 
     def _split(self, text: str) -> list[str]:
         """The pieces of `text`, which is written with word marks, without the mark that
@@ -89,6 +90,12 @@ class PrefixCounter:
         return bytes(steps)
 
 
+@lru_cache(maxsize=1)
+def _shared_counter(model: bytes) -> Memo:
+    """The steps of words seen before, kept by a worker process from task to task."""
+    return Memo(PrefixCounter(model).steps, 800_000)
+
+
 def with_prefix_tokens(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document its id, `n_bytes` (UTF-8) and `prefix_tokens`: the number of
     tokens of its first 0, 1, 2, … characters, as the encoder of `model` gives them
@@ -101,8 +108,7 @@ def with_prefix_tokens(docs: DataFrame, model: bytes, doc_id: str = "doc_id", te
     schema = docs.select(F.col(doc_id).alias("doc_id")).schema.simpleString()[7:-1] + ", n_bytes long, prefix_tokens array<int>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model)
-        steps = Memo(counter.steps)
+        steps = _shared_counter(model)
         for batch in pieces(batches, "text", 1 << 20):
             n_bytes, counts = [], []
             for value in batch.column("text").to_pylist():
