@@ -4,7 +4,8 @@ Every byte that a string of fixed length covers which also starts anywhere else
 Strings travel as runs of neighbouring windows (see `sequences`). Runs that occur more than
 once as a whole are settled by a count. Where runs share an anchor but differ, one copy of
 each goes to the task of that anchor, which builds transforms of small shards, merges them
-(see `transforms`) and reads the repeated strings off the common prefixes.
+(see `transforms`) and reads the repeated strings off the common prefixes. Only anchors with
+more stretches than a task should hold have their strings counted by hash instead.
 """
 
 from __future__ import annotations
@@ -74,7 +75,26 @@ def _repeated_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield compare()
 
 
-def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+def _counted_parts(parts: DataFrame, length: int) -> DataFrame:
+    """The same as `_repeated_parts`, for anchors with more stretches than one task should
+    hold: their windows are hashed and counted over all tasks."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "part", _PIECE):
+            data, ends = text_buffer(batch.column("part"))
+            hashes = RollingHash(BYTE_VALUES[data]).every(length)
+            row = np.searchsorted(ends[1:], np.arange(len(hashes)), side="right")
+            places = np.flatnonzero(np.arange(len(hashes)) + length <= ends[1:][row])
+            keys, contents = (batch.column(c).to_numpy() for c in ("key", "content"))
+            row = row[places]
+            yield table(window=hashes[places], key=keys[row], content=contents[row], at=places - ends[row])
+
+    windows = stored(parts.mapInArrow(list_windows, "window long, key long, content long, at long"), "string-windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    return windows.join(again, "window").select("key", "content", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
+def repeated_strings(texts: DataFrame, length: int, most_stretches: int) -> DataFrame:
     """For rows of (key, text): (key, runs, parts), the hashes of the runs that are removed
     as a whole, and for other runs the first and last of the windows that repeat."""
 
@@ -102,19 +122,28 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     runs = stored(runs.join(shared.select("anchor"), "anchor"), "string-shared-runs")
     contents = runs.groupBy("anchor", "content").agg(F.min("key").alias("first"), F.sum("times").alias("n"))
     settled = runs.join(contents.where("n > 1"), ["anchor", "content"]).select("key", "content")
-    mixed = contents.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    wanted = contents.join(mixed.select("anchor"), "anchor").groupBy(F.col("first").alias("key"))
-    parts = texts.join(wanted.agg(F.collect_set("content").alias("contents")), "key")
-    parts = parts.mapInArrow(list_parts, "anchor long, content long, key long, part binary")
-    parts = parts.repartition("anchor").sortWithinPartitions("anchor")
-    again = stored(parts.mapInArrow(lambda b: _repeated_parts(b, length), "key long, content long, first long, last long"), "string-parts")
+    mixed = stored(contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "string-mixed-anchors")
+
+    def stretches(anchors: DataFrame) -> DataFrame:
+        wanted = contents.join(anchors.select("anchor"), "anchor").groupBy(F.col("first").alias("key"))
+        found = texts.join(wanted.agg(F.collect_set("content").alias("contents")), "key")
+        return found.mapInArrow(list_parts, "anchor long, content long, key long, part binary")
+
+    few = stretches(mixed.where(F.col("n") <= most_stretches)).repartition("anchor").sortWithinPartitions("anchor")
+    again = few.mapInArrow(lambda b: _repeated_parts(b, length), "key long, content long, first long, last long")
+    common = mixed.where(F.col("n") > most_stretches)
+    if common.limit(1).count():
+        again = again.union(_counted_parts(stretches(common), length))
+    again = stored(again, "string-parts")
     part = F.struct("content", "first", "last")
     both = settled.select("key", "content", F.lit(None).cast("struct<content:long,first:long,last:long>").alias("part"))
     both = both.union(again.select("key", F.lit(None).cast("long").alias("content"), part.alias("part")))
     return both.groupBy("key").agg(F.collect_set("content").alias("runs"), F.collect_list("part").alias("parts"))
 
 
-def cut_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_repeated_strings(
+    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", most_stretches: int = 50_000
+) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes (a multiple of 4) that also
     starts anywhere else, in the same text or another.
 
@@ -123,13 +152,16 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "doc_
     `removed` (the maximal intervals removed, in bytes) and `kept`, the remaining bytes
     joined, which may end or begin within a character. A null or empty text keeps no bytes.
     Repeated rows remove each other; other columns are left out.
+
+    A task compares at most `most_stretches` stretches of one anchor, each shorter than two
+    strings; anchors with more have their strings counted over all tasks, with equal results.
     """
     if length % _BLOCKS or length < _BLOCKS:
         raise ValueError(f"length must be a positive multiple of {_BLOCKS}")
     ship_package(docs.sparkSession)
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_KEY)).alias("key")
     texts = docs.select(key, F.col(text).cast("string").alias("text"))
-    rows = texts.join(repeated_strings(texts, length), "key", "left")
+    rows = texts.join(repeated_strings(texts, length, most_stretches), "key", "left")
     rows = rows.withColumns(
         {
             "runs": F.coalesce("runs", F.array().cast("array<long>")),
