@@ -142,7 +142,7 @@ def repeated_strings(texts: DataFrame, length: int, most_stretches: int) -> Data
 
 
 def cut_repeated_strings(
-    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", most_stretches: int = 50_000
+    docs: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text", most_stretches: int = 5_000
 ) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes (a multiple of 4) that also
     starts anywhere else, in the same text or another.
@@ -154,7 +154,8 @@ def cut_repeated_strings(
     Repeated rows remove each other; other columns are left out.
 
     A task compares at most `most_stretches` stretches of one anchor, each shorter than two
-    strings; anchors with more have their strings counted over all tasks, with equal results.
+    strings; anchors with more have their strings counted over all tasks, with equal results. 10,000
+    stretches of 376 bytes take about 700 MB of memory.
     """
     if length % _BLOCKS or length < _BLOCKS:
         raise ValueError(f"length must be a positive multiple of {_BLOCKS}")
