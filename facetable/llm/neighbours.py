@@ -90,7 +90,8 @@ def nearest(
     """The `k` nearest vectors of each query (rows of `vectors` chosen by the table `queries`
     of ids) as (query_id, rank, vec_id, score), ties to the smaller id.
 
-    A query visits cells that hold `share` of all vectors. Vectors without structure, as at
+    A query visits cells that hold `share` of all vectors, and enough for `k` neighbours if
+    there are as many. Vectors without structure, as at
     random directions, need a share of over one half to find nine of ten neighbours; clustered
     ones need far less. Every vector is indexed; the codebooks are fitted on at most `sample`.
     Repeated rows count once. Without usable vectors the result is empty.
@@ -116,7 +117,7 @@ def nearest(
     def cells_for(unit: pa.Array) -> pa.Array:
         points = _matrix(unit)
         first, second = _distances(points[:, :half], books[0]), _distances(points[:, half:], books[1])
-        return pa.array([visited_cells(a, b, sizes, share * sizes.sum()) for a, b in zip(first, second)], pa.list_(pa.int32()))
+        return pa.array([visited_cells(a, b, sizes, max(k + 1, share * sizes.sum())) for a, b in zip(first, second)], pa.list_(pa.int32()))
 
     asked = queries.select(F.col(vec_id).cast("long").alias("query")).distinct()
     all_ids = vectors.select(F.col(vec_id).cast("long").alias("query"), F.col(vector).cast("array<double>").alias("vector")).dropDuplicates(["query"])

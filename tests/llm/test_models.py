@@ -85,6 +85,13 @@ def test_nearest_finds_most_neighbours(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_few_vectors_still_give_all_neighbours(spark):
+    rows = [(i, np.eye(8)[i].tolist()) for i in range(7)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.select("vec_id")).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(7), 5)
+
+
 def test_visited_cells_come_by_summed_distance():
     rng = random.Random(1)
     first, second = ([rng.random() for _ in range(5)] for _ in range(2))
