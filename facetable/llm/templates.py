@@ -2,7 +2,8 @@
 
 Names, numbers and units become typed placeholders, so that a question with other
 parameters has the same template. Windows of template words are hashed and joined with those
-of the benchmark. Where windows line up, the values in their slots must also agree: each
+of the benchmark. Windows that are mostly placeholders and items shorter than a window are
+joined by their words with all values instead. Where windows line up, the values in their slots must also agree: each
 value of the item stands for one value in the document.
 """
 
@@ -41,6 +42,11 @@ def template_words(marked: Column) -> Column:
     return F.split(joined, " ")
 
 
+def plain_words(marked: Column) -> Column:
+    """Marked words without the marks."""
+    return F.split(F.translate(F.array_join(marked, " "), _NAME + _NUMBER + _UNIT, ""), " ")
+
+
 def _windows(words: Column, length: int) -> Column:
     """Hashes of all windows of `length` words."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
@@ -60,23 +66,38 @@ def find_leaks(
     shorter item, with slots that agree. `share` is the part of the item's windows that was
     found; `reworded` says whether any slot has another value than in the item.
 
-    Items of fewer than `window` words, or whose windows are mostly placeholders, say too
-    little and match nothing; neither do null or empty texts. Rows with null ids are kept
+    Windows that are mostly placeholders count only where a document has the same values. An
+    item of fewer than `window` words is one window and is found word for word, so an item of
+    one common word is found in many documents. Null or empty texts match nothing. Rows with null ids are kept
     under a null id. Repeated rows count once.
     """
     items = benchmark.select("item_id", marked_words(F.col("text")).alias("marked")).distinct()
-    words = items.select("item_id", "marked", F.posexplode(_windows(template_words(F.col("marked")), window)).alias("item_at", "hash"))
-    words = words.withColumn("item_slots", _slots(F.col("marked"), F.col("item_at"), window)).drop("marked")
-    words = stored(words.where(F.size("item_slots") <= window // 2), "benchmark-windows")
-    n_items = words.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_item"))
+    items = items.where(F.array_join("marked", "") != "").withColumn("length", F.least(F.size("marked"), F.lit(window)))
+    starts = F.explode(F.sequence(F.lit(0), F.size("marked") - F.col("length"))).alias("item_at")
+    words = items.select("item_id", "marked", "length", starts).withColumn("item_slots", _slots(F.col("marked"), F.col("item_at"), window))
+    words = words.withColumn("verbatim", (F.col("length") < window) | (F.size("item_slots") > window // 2))
+    hashed = lambda of: F.xxhash64(F.slice(of(F.col("marked")), F.col("item_at") + 1, F.col("length")))
+    words = words.withColumn("hash", F.when(F.col("verbatim"), hashed(plain_words)).otherwise(hashed(template_words)))
+    # The same values need no comparison of slots.
+    words = words.withColumn("item_slots", F.when(~F.col("verbatim"), F.col("item_slots"))).drop("marked")
+    words = stored(words, "benchmark-windows")
+    lengths = [r["length"] for r in words.where("verbatim").select("length").distinct().collect()]
+    n_items = words.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("n_item"), F.countDistinct(F.when(~F.col("verbatim"), F.col("item_at"))).alias("n_templates")
+    )
     known = words.select("hash", "item_id", "item_at")
     known = F.broadcast(known) if words.count() <= MOST_BROADCAST else known
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     # Rows that repeat an id may hold other texts.
     source = source.withColumn("version", F.xxhash64("text"))
-    templates = source.select("doc_id", "version", template_words(marked_words(F.col("text"))).alias("words"))
-    found = templates.select("doc_id", "version", F.posexplode(_windows(F.col("words"), window)).alias("at", "hash")).join(known, "hash")
+
+    def windows_of(words: Column, length: int) -> DataFrame:
+        rows = source.select("doc_id", "version", words.alias("words"))
+        return rows.select("doc_id", "version", F.posexplode(_windows(F.col("words"), length)).alias("at", "hash")).join(known, "hash")
+
+    marked = marked_words(F.col("text"))
+    found = reduce(DataFrame.union, [windows_of(plain_words(marked), n) for n in lengths], windows_of(template_words(marked), window))
     found = stored(found.select("doc_id", "version", "item_id", "at", "item_at").distinct(), "benchmark-hits")
 
     # Windows at the same distance belong to one occurrence of the item.
@@ -94,7 +115,13 @@ def find_leaks(
         F.coalesce(F.max(F.col("item_slots") != F.col("slots")), F.lit(False)).alias("reworded"),
     )
     same = reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"a.{c}")) for c in occurrence])
-    kept = hits.alias("h").join(agreeing.where("agrees").alias("a"), same).select("h.doc_id", "h.item_id", "h.item_at", "reworded")
-    leaks = kept.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows"), F.max("reworded").alias("reworded"))
-    leaks = leaks.join(n_items, "item_id").where(F.col("n_windows") >= F.least("n_item", F.lit(least_windows)))
+    kept = hits.alias("h").join(agreeing.where("agrees").alias("a"), same).select("h.doc_id", "h.item_id", "h.item_at", "h.item_slots", "reworded")
+    leaks = kept.groupBy("doc_id", "item_id").agg(
+        F.countDistinct("item_at").alias("n_windows"),
+        F.countDistinct(F.when(F.col("item_slots").isNotNull(), F.col("item_at"))).alias("n_alike"),
+        F.max("reworded").alias("reworded"),
+    )
+    # With other values only the windows that are compared as templates can be found.
+    enough = lambda found, of: (F.col(of) > 0) & (F.col(found) >= F.least(of, F.lit(least_windows)))
+    leaks = leaks.join(n_items, "item_id").where(enough("n_windows", "n_item") | enough("n_alike", "n_templates"))
     return leaks.select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"), "reworded")

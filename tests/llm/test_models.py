@@ -119,6 +119,15 @@ def test_leaks_are_found_with_other_parameters(spark):
     assert templates.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_and_numeric_items_are_found_word_for_word(spark):
+    # Made-up questions.
+    items = [(1, "What is 17 + 25?"), (2, "Sort 9 4 7 1 8 3 6 2 5 11 10 in rising order"), (3, ""), (4, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [(1, f"She asked: {items[0][1]} Nobody knew"), (2, f"Task. {items[1][1]}."), (3, "What is 17 + 26?"), (4, "Sort 8 3 7 1 9 4 6 2 5 10 11 in rising order"), (5, "")]
+    found = templates.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(1, 1, False), (2, 2, False)}
+
+
 def test_pipeline_stages_take_effect(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
