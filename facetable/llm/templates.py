@@ -3,8 +3,9 @@
 Names, numbers and units become typed placeholders, so that a question with other
 parameters has the same template. Windows of template words are hashed and joined with those
 of the benchmark. Windows that are mostly placeholders and items shorter than a window are
-joined by their words with all values instead. Where windows line up, the values in their slots must also agree: each
-value of the item stands for one value in the document.
+joined by their words with all values instead. Within a window each name of the item must
+stand for one name in the document; a number or unit may play several roles and stand for
+several.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row (doc_id, item_id, n_windows, share, reworded) for each document and benchmark
     item whose templates share `least_windows` windows of `window` words, or all windows of a
-    shorter item, with slots that agree. `share` is the part of the item's windows that was
+    shorter item, with names that agree. `share` is the part of the item's windows that was
     found; `reworded` says whether any slot has another value than in the item.
 
     Windows that are mostly placeholders count only where a document has the same values. An
@@ -100,22 +101,18 @@ def find_leaks(
     found = reduce(DataFrame.union, [windows_of(plain_words(marked), n) for n in lengths], windows_of(template_words(marked), window))
     found = stored(found.select("doc_id", "version", "item_id", "at", "item_at").distinct(), "benchmark-hits")
 
-    # Windows at the same distance belong to one occurrence of the item.
     near = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("item_id", "at", "item_at")).alias("hits"))
     own = (source["version"] == near["version"]) & source["doc_id"].eqNullSafe(near["doc_id"])
     texts = source.join(near, own).select(near["doc_id"], near["version"], "hits", marked_words(F.col("text")).alias("marked"))
     hits = texts.select("doc_id", "version", F.explode(F.transform("hits", lambda h: F.struct(
-        h["item_id"].alias("item_id"), h["item_at"].alias("item_at"), (h["at"] - h["item_at"]).alias("distance"), _slots(F.col("marked"), h["at"], window).alias("slots")
+        h["item_id"].alias("item_id"), h["item_at"].alias("item_at"), _slots(F.col("marked"), h["at"], window).alias("slots")
     ))).alias("hit")).select("doc_id", "version", "hit.*")
     hits = stored(hits.join(words.select("item_id", "item_at", "item_slots"), ["item_id", "item_at"]).distinct(), "benchmark-slots")
-    occurrence = ["doc_id", "version", "item_id", "distance"]
-    values = hits.select(*occurrence, F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot")).select(*occurrence, "slot.*")
-    agreeing = values.groupBy(*occurrence).agg(
-        (F.countDistinct("item_slots", "slots") == F.countDistinct("item_slots")).alias("agrees"),
-        F.coalesce(F.max(F.col("item_slots") != F.col("slots")), F.lit(False)).alias("reworded"),
-    )
-    same = reduce(lambda a, b: a & b, [F.col(f"h.{c}").eqNullSafe(F.col(f"a.{c}")) for c in occurrence])
-    kept = hits.alias("h").join(agreeing.where("agrees").alias("a"), same).select("h.doc_id", "h.item_id", "h.item_at", "h.item_slots", "reworded")
+    slots = F.arrays_zip("item_slots", "slots")
+    names = F.filter(slots, lambda s: s["item_slots"].startswith(_NAME))
+    agrees = F.size(F.array_distinct(names)) == F.size(F.array_distinct(F.transform(names, lambda s: s["item_slots"])))
+    reworded = F.coalesce(F.exists(slots, lambda s: s["item_slots"] != s["slots"]), F.lit(False)).alias("reworded")
+    kept = hits.where(F.col("item_slots").isNull() | agrees).select("doc_id", "item_id", "item_at", "item_slots", reworded)
     leaks = kept.groupBy("doc_id", "item_id").agg(
         F.countDistinct("item_at").alias("n_windows"),
         F.countDistinct(F.when(F.col("item_slots").isNotNull(), F.col("item_at"))).alias("n_alike"),

@@ -128,6 +128,16 @@ def test_short_and_numeric_items_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(1, 1, False), (2, 2, False)}
 
 
+def test_a_number_of_an_item_may_stand_for_two(spark):
+    # Made-up questions.
+    short = "A farmer has 3 apples and 3 pears in his basket"
+    long = "the man Anna met told her that Anna would win " + " ".join(f"the {w} prize" for w in "first second third fourth fifth".split())
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    texts = [(1, short.replace("3 a", "4 a").replace("3 p", "7 p")), (2, long.replace("that Anna", "that Peter"))]
+    found = templates.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_pipeline_stages_take_effect(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
