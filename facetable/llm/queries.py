@@ -7,7 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetable.llm import byte_pairs, labelled, near_duplicates, neighbours, passages, quality_rules, repeated_bytes, shards, templates, token_counts, toxicity
+from facetable.llm import (
+    byte_pairs,
+    labelled,
+    near_duplicates,
+    neighbours,
+    passages,
+    periodic_runs,
+    quality_rules,
+    ranking_by_words,
+    repeated_bytes,
+    shards,
+    templates,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from facetable.session import work_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -104,3 +120,37 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = _table(spark, sf_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0").select("vec_id"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """For each document its number of periodic runs, the longest one, and digests of all
+    runs and of the text that is left when each run keeps only its first period."""
+    found = periodic_runs.find_runs(docs).select("doc_id", "runs", "collapsed", F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")
+    ))).alias("longest"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def token_sequences(spark: SparkSession, sf_dir: str, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents to files of equal-length sequences and report
+    where each document lies in them, as read back from the files."""
+    docs, folder = _table(spark, sf_dir, "documents"), work_dir(spark, "token-sequences")
+    files = token_files.write_token_files(docs, folder, read_vocabulary("byte_bpe_50k.json"), end_id)
+    return token_files.read_token_files(spark, files)
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    return ranking_by_words.search_texts(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
