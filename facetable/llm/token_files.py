@@ -4,7 +4,7 @@ Documents are written in ascending order of their ids, each followed by an end t
 into sequences of a fixed length. A file is an Arrow IPC file: record batches of equally many
 rows with the columns `tokens` and `mask`, both fixed-size lists, so any sequence is found by
 arithmetic and read from the mapped file without a copy. The last sequence of a file is
-padded; its mask is 0 there. The column `documents` lists the documents that start in a
+padded; its mask, one bit for each token, is false there. The column `documents` lists the documents that start in a
 sequence, so that files can be read back without another table.
 """
 
@@ -76,7 +76,7 @@ class SequenceWriter:
 
     def __init__(self, sink: pa.NativeFile, dtype: np.dtype, length: int, rows: int):
         self.length, self.dtype, self.size = length, dtype, length * rows
-        lists = [pa.list_(pa.from_numpy_dtype(t), length) for t in (dtype, np.uint8)]
+        lists = [pa.list_(t, length) for t in (pa.from_numpy_dtype(dtype), pa.bool_())]
         self.schema = pa.schema([("tokens", lists[0]), ("mask", lists[1]), ("documents", pa.list_(_DOCUMENT))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting, self.documents = bytearray(), []
@@ -97,7 +97,7 @@ class SequenceWriter:
         tokens = np.zeros(rows * self.length, self.dtype)
         tokens[:n] = np.frombuffer(bytes(self.waiting[:n_bytes]), self.dtype)
         del self.waiting[:n_bytes]
-        mask = (np.arange(len(tokens)) < n).astype(np.uint8)
+        mask = np.arange(len(tokens)) < n
         until = self.written + n
         here = [d for d in self.documents if d[1] < until]
         self.documents = self.documents[len(here) :]
@@ -122,10 +122,11 @@ class SequenceFile:
         self.file = pa.ipc.open_file(source)
         self.rows = self.file.get_batch(0).num_rows
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Tokens and mask of sequence `i`, as views of the file's memory if it is mapped."""
         batch = self.file.get_batch(i // self.rows)
-        return tuple(batch.column(name)[i % self.rows].values.to_numpy() for name in ("tokens", "mask"))
+        tokens, mask = (batch.column(name)[i % self.rows].values for name in ("tokens", "mask"))
+        return tokens.to_numpy(), mask
 
     def documents(self) -> Iterator[tuple[int | None, int, int, int]]:
         """(doc_id, start in the file, number of tokens, crc32 of the tokens as unsigned

@@ -132,10 +132,10 @@ def test_sequences_are_read_without_a_copy(tmp_path):
         file = token_files.SequenceFile(source)
         before = pa.total_allocated_bytes()
         tokens, mask = file[7]
-        assert tokens.tolist() == list(range(448, 512)) and mask.all() and not tokens.flags.owndata
+        assert tokens.tolist() == list(range(448, 512)) and mask.true_count == 64 and not tokens.flags.owndata
         assert pa.total_allocated_bytes() == before
         tokens, mask = file[15]
-        assert tokens[:40].tolist() == list(range(960, 1000)) and mask.sum() == 40
+        assert tokens[:40].tolist() == list(range(960, 1000)) and mask.to_pylist() == [True] * 40 + [False] * 24
         assert [d[:3] for d in file.documents()] == [(i, i, 100) for i in range(0, 1000, 100)]
 
 
