@@ -100,6 +100,41 @@ def test_visited_cells_come_by_summed_distance():
     assert sums == sorted(sums) and len(set(cells)) == 25
 
 
+def test_names_are_known_from_inside_other_sentences(spark):
+    """Made-up question whose sentences begin with a name."""
+    question = "{0} earns ${1} an hour for babysitting. {0} did {2} minutes of babysitting. How much did {0} earn?"
+    benchmark = spark.createDataFrame([(1, question.format("Weng", 12, 50)), (2, "the rain in spain falls on the plain in may")], "item_id long, text string")
+    texts = [question.format("Weng", 12, 50), "So. " + question.format("Maria", 15, 40) + " Ok.", "Maria earns well. Then Maria went home after an hour of rain and more rain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reworded for r in templates.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): False, (1, 1): True}
+
+
+def test_leaks_match_brute_force(spark):
+    """In lower-case texts without numbers an item leaks where six of its windows, or all of
+    them, stand in a document."""
+    rng = random.Random(9)
+    prose = lambda n: [rng.choice("ba ke li mo nu ra se ti".split()) + rng.choice("ba ke li mo nu".split()) for _ in range(n)]
+    items = [prose(rng.choice([1, 2, 3, 5, 7, 8, 10, 30])) for _ in range(30)]
+    texts = []
+    for i in range(120):
+        item = items[i % 30]
+        cut = item[: rng.randint(1, len(item))] if i % 3 else item
+        texts.append(prose(rng.randint(0, 20)) + cut + prose(rng.randint(0, 20)))
+    want = set()
+    for i, words in enumerate(texts):
+        for j, item in enumerate(items):
+            n = min(8, len(item))
+            here = {tuple(words[k : k + n]) for k in range(len(words) - n + 1)}
+            windows = [tuple(item[k : k + n]) for k in range(len(item) - n + 1)]
+            if sum(w in here for w in windows) >= min(6, len(windows)):
+                want.add((i, j))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.find_leaks(docs, benchmark).collect()} == want
+    assert len(want) > 60
+
+
 def test_leaks_are_found_with_other_parameters(spark):
     # Made-up questions.
     item = "A farmer called Anna walks 12 km to the market and then sells 40 apples to her neighbour Peter before noon"
