@@ -98,8 +98,9 @@ def labelled_candidates(image_files: DataFrame, root: str = DATA_ROOT) -> DataFr
         F.col("_folder").alias("profile"),
         _tree_variant(F.col("_tree")).alias("variant"),
         P.last_dot_stem(F.col("_file")).alias("stem"),
-        L.folder_ok(F.col("_folder")).alias("ok"),
-    )
+        L.folder_ok(F.col("_folder")).alias("folder_ok"),
+        F.contains(F.col("_file"), F.lit(".")).alias("file_ok"),
+    ).withColumn("ok", F.col("folder_ok") & F.col("file_ok"))
 
 
 def labelled_files(image_files: DataFrame, root: str = DATA_ROOT, cuts=L.LABEL_AGE_CUTS) -> DataFrame:
@@ -127,10 +128,10 @@ def label_candidates(cand: DataFrame, cuts=L.LABEL_AGE_CUTS) -> DataFrame:
 
 
 def labelled_quarantine(image_files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
-    """Candidate image files whose person folder does not parse, with a reason."""
-    return labelled_candidates(image_files, root).where(~F.col("ok")).select(
-        "path", "sample_id", F.lit("unparseable person folder").alias("reason")
-    )
+    """Candidate image files whose person folder does not parse or whose name has no
+    extension, with a reason."""
+    reason = F.when(~F.col("folder_ok"), "unparseable person folder").otherwise("file name without extension")
+    return labelled_candidates(image_files, root).where(~F.col("ok")).select("path", "sample_id", reason.alias("reason"))
 
 
 def images_for_profiles(

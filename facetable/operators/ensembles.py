@@ -71,12 +71,14 @@ SETTINGS = {
 
 def sweep_report(leaderboard: DataFrame, run_configs: DataFrame) -> DataFrame:
     """Per setting and value, the runs that have it with their mean and best validation F1.
-    Numbers are written as plain decimals, so equal numbers are one value."""
+    Numbers are written as plain decimals, so equal numbers are one value; texts stay as
+    they are."""
     config = whole_json(F.col("config"))
 
     def value(path: str) -> Column:
         text = F.get_json_object(config, path)
-        number = F.when(text.rlike(r"^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?$"), text.try_cast("decimal(38,18)")).cast("string")
+        typed = F.schema_of_variant(F.try_variant_get(F.try_parse_json(config), path, "variant"))
+        number = F.when((typed != "STRING") & text.rlike(r"^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?$"), text.try_cast("decimal(38,18)")).cast("string")
         plain = F.regexp_replace(F.regexp_replace(number, r"([.][0-9]*?)0+$", "$1"), r"[.]$", "")
         return F.coalesce(plain, text)
 

@@ -324,10 +324,10 @@ def _paste_udf(own: pd.Series, partner: pd.Series, size: pd.Series, box: pd.Data
 
 
 def cutmix_images(batches: DataFrame, pairs: DataFrame, plan: DataFrame, labels: DataFrame, tensors: DataFrame,
-                  grid: int = 7) -> DataFrame:
-    """Paste each partner's box into the samples of applied batches. The plan's box lies
-    on a grid of `grid` x `grid` cells and is scaled to each tensor, so for sizes that
-    are multiples of the grid the pasted share is exactly 1 - lam.
+                  grid: int | None = None) -> DataFrame:
+    """Paste each partner's box into the samples of applied batches. The plan's box counts
+    pixels. With `grid` it lies on a grid of so many cells a side and is scaled to each
+    tensor, so that tensors of all sizes get the same share of the partner.
 
     Two joins bring the own and the partner tensor to each (epoch, sample) row;
     the batch plan has one row per batch and joins on (epoch, batch_id).
@@ -345,7 +345,7 @@ def cutmix_images(batches: DataFrame, pairs: DataFrame, plan: DataFrame, labels:
         .join(other, F.col("partner_id") == F.col("_partner_path"), "left")
     )
     on = F.col("applied") & F.col("_partner").isNotNull()
-    scaled = lambda c: _round(F.col(c) * F.col("size") / F.lit(float(grid)))
+    scaled = lambda c: _round(F.col(c) * F.col("size") / F.lit(float(grid))) if grid else F.col(c)
     box = F.struct(*[F.when(on, scaled(c)).alias(c) for c in ("x1", "y1", "x2", "y2")])
     return rows.select(
         "epoch", "sample_id", "batch_id", "label",

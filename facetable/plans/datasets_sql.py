@@ -145,7 +145,7 @@ cand AS (
   FROM cand
 ), ok AS (
   SELECT *, CAST(fl[4] AS INTEGER) AS age, CASE WHEN fl[2] = 'male' THEN 0 ELSE 1 END AS gender_code
-  FROM parsed WHERE len(fl) = 4 AND regexp_matches(fl[4], '^[0-9]+$')
+  FROM parsed WHERE len(fl) = 4 AND regexp_matches(fl[4], '^[0-9]+$') AND contains(file, '.')
 ), coded AS (
   SELECT *, (age >= 26)::INTEGER + (age >= 58)::INTEGER AS age_band,
     CASE WHEN starts_with(stem, 'normal') THEN 2 WHEN starts_with(stem, 'incorrect') THEN 1 ELSE 0 END AS mask_code
@@ -286,12 +286,13 @@ SELECT p.*, (i.path IS NOT NULL) AS exists FROM planned p LEFT JOIN image_files
 LABELLED_QUARANTINE_SQL = f"""
 {_LISTING},
 cand AS (
-  SELECT path, rel AS sample_id, string_split(s[3], '_') AS fl FROM segs
+  SELECT path, rel AS sample_id, string_split(s[3], '_') AS fl, s[4] AS file FROM segs
   WHERE len(s) = 4 AND s[1] IN ('train', '60HFRotatep45', '60HFRotaten45') AND s[2] = 'images' AND length > 0
     AND (ends_with(rel, 'jpg') OR ends_with(rel, 'jpeg') OR ends_with(rel, 'png')) AND NOT contains(rel, '._')
 )
-SELECT path, sample_id, 'unparseable person folder' AS reason FROM cand
-WHERE NOT coalesce(len(fl) = 4 AND regexp_matches(fl[4], '^[0-9]+$'), false)
+SELECT path, sample_id, CASE WHEN folder_ok THEN 'file name without extension' ELSE 'unparseable person folder' END AS reason
+FROM (SELECT *, coalesce(len(fl) = 4 AND regexp_matches(fl[4], '^[0-9]+$'), false) AS folder_ok FROM cand)
+WHERE NOT folder_ok OR NOT contains(file, '.')
 """
 
 PROFILE_QUARANTINE_SQL = """

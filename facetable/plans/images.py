@@ -182,3 +182,29 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map after each reduction of every decoded image under each supplied network."""
     return network_maps(sample_tensors(spark, data_dir), load_networks(read_table(spark, data_dir, "networks")))
+
+
+def training_batches(spark: SparkSession, data_dir: str, batch_size: int = 256, epochs: int = 3, seed: int = 0,
+                     root: str = DATA_ROOT) -> DataFrame:
+    """Each sample of both splits in every epoch, with its batch, place, label and tensor.
+    Training tensors are augmented anew in each epoch (local contrast equalisation and lens
+    distortion, each on about 30%), validation tensors are plain. Samples without a usable
+    image are left out before batches are cut.
+
+    Tensors are made where the pixels lie and stored once; only they are shuffled."""
+    loaded = IM.load_images(spread(_images(spark, data_dir))).withColumn("sample_id", strip_root(F.col("path"), root))
+    manifest = DS.training_manifest(spark, data_dir).select("split", "sample_id", "label")
+    samples = materialize(manifest.join(IM.load_images(_images(spark, data_dir)).select(strip_root(F.col("path"), root).alias("sample_id")), "sample_id"))
+    batches = None
+    for split in ("train", "valid"):
+        part = S.assign_batches(samples.where(F.col("split") == split), batch_size, epochs, seed=seed).withColumn("split", F.lit(split))
+        batches = part if batches is None else batches.unionByName(part)
+    pixels = loaded.join(samples.select("sample_id", "split"), "sample_id")
+    planned = IM.clahe_od_plan(pixels.where("split = 'train'"), seed, epochs)
+    size = F.round(F.lit(224.0) * F.col("height") / F.lit(512.0)).cast("int").alias("size")
+    augmented = IM.apply_plan(planned, "clahe_od", ["clahe_applied", "clip", "distort_applied", "k"], ["sample_id", "epoch", size])
+    plain = IM.preprocess_images(pixels.where("split = 'valid'")).withColumn("sample_id", strip_root(F.col("path"), root))
+    plain = plain.select("sample_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "size", "tensor")
+    tensors = materialize(augmented.unionByName(plain))
+    rows = batches.join(samples.select("sample_id", "label"), "sample_id").join(tensors, ["epoch", "sample_id"])
+    return rows.select("split", "epoch", "batch_id", "pos", "sample_id", "label", "size", "tensor")

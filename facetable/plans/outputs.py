@@ -21,7 +21,9 @@ from facetable.sources.tables import read_table
 def _store(df: DataFrame, name: str, out_dir: str | None, *partitions: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{out_dir or work_dir(spark, name)}/{name}"
-    df.write.partitionBy(*partitions).parquet(path)
+    # Rows of a partition lie together, so that it gets few files; large ones are divided.
+    dealt = df.hint("rebalance", *partitions) if partitions else df
+    dealt.write.partitionBy(*partitions).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -97,3 +99,13 @@ def compact_score_log(spark: SparkSession, data_dir: str, table: str | None = No
     scores = read_table(spark, data_dir, "scores")
     key = ["run_id", "epoch", "phase", "sample_id"]
     return merge_by_key(spark, LG.compact_score_log(scores), table or work_dir(spark, "scores"), key, LG.compact_score_log)
+
+
+def training_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 256, epochs: int = 3, seed: int = 0) -> DataFrame:
+    """Shuffled batches of labelled tensors for a trainer, stored by split and epoch. Rows of
+    a batch lie together in one file, in their order."""
+    rows = images.training_batches(spark, data_dir, batch_size, epochs, seed)
+    path = f"{out_dir or work_dir(spark, 'training_batches')}/training_batches"
+    dealt = rows.repartitionByRange("split", "epoch", "batch_id").sortWithinPartitions("split", "epoch", "batch_id", "pos")
+    dealt.write.partitionBy("split", "epoch").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

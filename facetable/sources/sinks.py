@@ -95,7 +95,8 @@ def merge_by_key(
     nxt = F.lit(0)
     for b in touched:
         nxt = F.when(F.col("_bucket") == b, F.lit(current.get(b, -1) + 1)).otherwise(nxt)
-    out = merged.withColumn("_bucket", bucket_of(merged)).withColumn("v", nxt)
+    # Rows of a bucket lie together, so that each bucket is written by one task, not by all.
+    out = merged.withColumn("_bucket", bucket_of(merged)).withColumn("v", nxt).repartition(len(touched) or 1, "_bucket")
     out.write.mode("append").partitionBy("_bucket", "v").parquet(table_path)
     fresh.unpersist()
     return read_current(spark, table_path)

@@ -196,3 +196,22 @@ def test_oversample_copies(spark, sf001):
         out = np.frombuffer(r["bgr"], np.uint8).reshape(src["height"], src["width"], 3)
         want = K.mirror(img) if r["variant"] == "HF" else K.mirror(K.rotate(img, -45.0))
         assert (out == want).all()
+
+
+def test_training_batches_hold_whole_batches_in_one_file(spark, sf001):
+    from facetable.plans import outputs
+
+    rows = outputs.training_batches(spark, sf001, batch_size=40, epochs=2)
+    batches = rows.withColumn("file", F.input_file_name()).groupBy("split", "epoch", "batch_id").agg(
+        F.count("*").alias("n"), F.min("pos").alias("low"), F.max("pos").alias("high"), F.countDistinct("file").alias("files")
+    ).collect()
+    assert all(b.files == 1 and b.low == 0 and b.high == b.n - 1 for b in batches)
+    assert {(b.split, b.epoch) for b in batches} == {(s, e) for s in ("train", "valid") for e in (1, 2)}
+    for split in ("train", "valid"):
+        sizes = [b.n for b in sorted(batches, key=lambda b: b.batch_id) if b.split == split and b.epoch == 1]
+        assert set(sizes[:-1]) <= {40}
+    plain = PI.sample_tensors(spark, sf001).select("sample_id", F.col("tensor").alias("plain"))
+    same = rows.join(plain, "sample_id").groupBy("split").agg(F.avg((F.col("tensor") == F.col("plain")).cast("double")).alias("same"), F.count("*").alias("n"))
+    same = {r.split: r for r in same.collect()}
+    assert same["valid"].same == 1 and abs(same["train"].same - 0.49) < 0.08
+    assert sum(r.n for r in same.values()) == rows.count() == rows.select("split", "epoch", "sample_id").distinct().count()

@@ -91,7 +91,7 @@ def test_cutmix_box_scales_with_the_image(spark, size):
     pairs = batches.withColumn("partner_id", F.lit("b"))
     plan = spark.createDataFrame([(1, 0, True, 1, 2, 4, 7, 1 - 15 / 49)], "epoch int, batch_id long, applied boolean, x1 int, y1 int, x2 int, y2 int, lam double")
     labels = spark.createDataFrame([("a", 1), ("b", 2)], "sample_id string, label int")
-    row = IM.cutmix_images(batches, pairs, plan, labels, tensors).first()
+    row = IM.cutmix_images(batches, pairs, plan, labels, tensors, grid=7).first()
     mixed = np.frombuffer(row.tensor, np.uint8).reshape(3, size, size)
     unit = size // 7
     assert (mixed[:, 2 * unit :, unit : 4 * unit] == 9).all()
@@ -152,3 +152,34 @@ def test_stored_outputs_read_back(spark, odd, tmp_path):
     once = outputs.compact_score_log(spark, odd, str(tmp_path / "scores"))
     again = outputs.compact_score_log(spark, odd, str(tmp_path / "scores"))
     assert once.count() == again.count() == models.read_table(spark, odd, "scores").select("run_id", "epoch", "phase", "sample_id").distinct().count()
+
+
+def test_a_box_counts_pixels_in_tensors_of_any_size(spark):
+    """Made-up tensors of 14 x 14 pixels, all 0 and all 9."""
+    tensors = spark.createDataFrame([("a", 14, bytes(588)), ("b", 14, b"\x09" * 588)], "path string, size int, tensor binary")
+    pairs = spark.createDataFrame([(1, 0, "a", "b")], "epoch int, batch_id long, sample_id string, partner_id string")
+    plan = spark.createDataFrame([(1, 0, True, 0.9, 1, 2, 4, 6)], "epoch int, batch_id long, applied boolean, lam double, x1 int, y1 int, x2 int, y2 int")
+    labels = spark.createDataFrame([("a", 1), ("b", 2)], "sample_id string, label int")
+    row = IM.cutmix_images(None, pairs, plan, labels, tensors).first()
+    mixed = np.frombuffer(bytes(row["tensor"]), np.uint8).reshape(3, 14, 14)
+    want = np.zeros((3, 14, 14), np.uint8)
+    want[:, 2:6, 1:4] = 9
+    assert (mixed == want).all() and row["label_b"] == 2
+    scaled = IM.cutmix_images(None, pairs, plan, labels, tensors, grid=7).first()
+    assert (np.frombuffer(bytes(scaled["tensor"]), np.uint8) == 9).sum() == 3 * 8 * 6
+
+
+def test_files_without_an_extension_are_kept_out(spark):
+    from facetable.operators import dataset
+
+    root = "file:/mnt/face_mask/input/train/images/000001_male_Asian_30/"
+    files = spark.createDataFrame([(root + "mask1jpg", 5), (root + "mask1.jpg", 5)], "path string, length long")
+    assert [r.stem for r in dataset.labelled_files(files).collect()] == ["mask1"]
+    assert [r.reason for r in dataset.labelled_quarantine(files).collect()] == ["file name without extension"]
+
+
+def test_settings_given_as_text_stay_as_they_are(spark):
+    configs = spark.createDataFrame([("r", '{"loss": "007", "optimizer": {"args": {"lr": 1.50e-3}}}')], "run_id string, config string")
+    board = spark.createDataFrame([("r", 0.5)], "run_id string, val_macro_f1 double")
+    found = {r.setting: r.value for r in E.sweep_report(board, configs).collect()}
+    assert found["loss"] == "007" and found["lr"] == "0.0015"
