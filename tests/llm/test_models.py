@@ -187,3 +187,17 @@ def test_pipeline_stages_take_effect(spark):
     assert templates.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).count() == 0
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.where("decoded <> cast(coalesce(text, '') as binary)").count() == 0
+
+
+def test_pipeline_drops_repeated_rows_and_leaks_without_an_id(spark, tmp_path):
+    """Made-up documents: one row twice, and a benchmark item in a row without an id."""
+    import corpus_pipeline
+
+    item = "the old mill by the river grinds the corn of all the farmers in the valley"
+    rows = [(1, "some words of a text that stands here twice"), (1, "some words of a text that stands here twice"), (1, "another text"), (None, item), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.count() == 4 and kept.distinct().count() == 4
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.count() == 4 and left.where("doc_id is null").count() == 0
