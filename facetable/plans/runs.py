@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetable.operators import ensembles as E
 from facetable.operators import history as H
+from facetable.operators import judging as J
 from facetable.operators import logs as LG
 from facetable.operators import metrics as M
 from facetable.sources.tables import read_table
@@ -107,6 +108,16 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.split_leakage_check(_scores(spark, data_dir))
 
 
+def competition_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation quality by the competition's age bands."""
+    return J.competition_score(_scores(spark, data_dir))
+
+
+def mask_detection_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each run tells the three mask states apart at any threshold."""
+    return J.mask_detection_auc(_scores(spark, data_dir))
+
+
 def compact_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.compact_score_log(_scores(spark, data_dir))
 

@@ -417,3 +417,54 @@ STREAM_SCORE_METRICS_SQL = f"""
 WITH a AS ({ACCURACY_SQL}), c AS ({CROSS_ENTROPY_SQL})
 SELECT a.run_id, a.epoch, a.phase, a.n, a.accuracy, c.cross_entropy FROM a JOIN c USING (run_id, epoch, phase)
 """
+
+# Labelled rows with whole logits, repeats counted once, and log-sum-exp.
+_JUDGED = """
+WITH clean AS (
+  SELECT DISTINCT *, CAST(logits AS DOUBLE[]) AS z FROM scores
+  WHERE label BETWEEN 0 AND 17 AND len(list_filter(logits, lambda x: x IS NULL OR isnan(x))) = 0
+)
+"""
+
+COMPETITION_SCORE_SQL = _JUDGED + """
+, r AS (
+  SELECT run_id, epoch, label, list_position(z, list_max(z)) - 1 AS pred, string_split(string_split(sample_id, '/')[-2], '_') AS f
+  FROM clean WHERE phase = 'valid'
+), t AS (
+  SELECT *, label - label % 3 + CASE WHEN CAST(f[4] AS DOUBLE) < 30 THEN 0 WHEN CAST(f[4] AS DOUBLE) < 60 THEN 1 ELSE 2 END AS target
+  FROM r WHERE len(f) = 4 AND regexp_full_match(f[4], '[0-9]+')
+), sides AS (
+  SELECT run_id, epoch, 'target' AS judge, target AS c, 1 AS sup, 0 AS prd, CAST(pred = target AS INT) AS tp FROM t
+  UNION ALL SELECT run_id, epoch, 'target', pred, 0, 1, 0 FROM t
+  UNION ALL SELECT run_id, epoch, 'label', label, 1, 0, CAST(pred = label AS INT) FROM t
+  UNION ALL SELECT run_id, epoch, 'label', pred, 0, 1, 0 FROM t
+), f1 AS (
+  SELECT run_id, epoch, judge, c, 2 * sum(tp) / (sum(sup) + sum(prd)) AS f1 FROM sides GROUP BY ALL
+), m AS (
+  SELECT run_id, epoch, avg(f1) FILTER (judge = 'target') AS macro_f1, avg(f1) FILTER (judge = 'label') AS label_f1
+  FROM f1 GROUP BY run_id, epoch
+), n AS (
+  SELECT run_id, epoch, count(*) AS n, count(*) FILTER (target <> label) AS n_moved, avg(CAST(pred = target AS INT)) AS accuracy
+  FROM t GROUP BY run_id, epoch
+)
+SELECT * FROM n JOIN m USING (run_id, epoch)
+"""
+
+MASK_DETECTION_AUC_SQL = _JUDGED + """
+, p AS (SELECT *, list_max(z) + ln(list_sum(list_transform(z, lambda x: exp(x - list_max(z))))) AS lse FROM clean),
+s AS (
+  SELECT run_id, epoch, phase, CAST(state AS INTEGER) AS state, label // 6 = state AS inside,
+    list_sum(list_transform(z[6 * state + 1 : 6 * state + 6], lambda x: exp(x - lse))) AS score
+  FROM p CROSS JOIN range(0, 3) t(state)
+), r AS (
+  SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, epoch, phase, state, score) - 1) / 2 AS place
+  FROM s WINDOW w AS (PARTITION BY run_id, epoch, phase, state ORDER BY score)
+), g AS (
+  SELECT run_id, epoch, phase, state, count(*) FILTER (inside) AS n_in, count(*) FILTER (NOT inside) AS n_out,
+    sum(place) FILTER (inside) AS places
+  FROM r GROUP BY run_id, epoch, phase, state
+)
+SELECT run_id, epoch, phase, state, n_in, n_out,
+  CASE WHEN n_in > 0 AND n_out > 0 THEN (places - n_in * (n_in + 1) / 2) / (n_in * n_out) END AS auc
+FROM g
+"""

@@ -36,6 +36,8 @@ CASES = [
     ("epoch_history", R.epoch_history, Q.EPOCH_HISTORY_SQL),
     ("best_so_far", R.best_so_far, Q.BEST_SO_FAR_SQL),
     ("early_stop", R.early_stop, Q.EARLY_STOP_SQL),
+    ("competition_score", R.competition_score, Q.COMPETITION_SCORE_SQL),
+    ("mask_detection_auc", R.mask_detection_auc, Q.MASK_DETECTION_AUC_SQL),
     ("run_monitor", R.run_monitor, Q.RUN_MONITOR_SQL),
 ]
 
