@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetable.operators import folds as FD
 from facetable.operators import heads as HD
 from facetable.operators import logs as LG
 from facetable.plans import datasets as DS
@@ -123,3 +124,16 @@ def train_head(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
     out = out_dir or work_dir(spark, "train_head")
     history = HD.train_head(labelled_vectors(spark, data_dir), out, **kwargs)
     return spark.createDataFrame(history, HD.TRAIN_HISTORY_SCHEMA)
+
+
+def cross_validate_head(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 0, steps: int = 20,
+                        rate: float = 0.1, root: str = DATA_ROOT) -> DataFrame:
+    """The class that a head trained without the person predicts for each original photo.
+    Copies are used for training only; samples without a usable vector are left out."""
+    people = materialize(DS.ingest_profiles(spark, data_dir).select("path", "stratum"))
+    labelled = DS.labelled_files(spark, data_dir, root).select("sample_id", "profile", "variant", "label")
+    rows = labelled.join(FD.person_folds(people, folds, seed), "profile")
+    samples = materialize(rows.join(LG.latest_vector_per_sample(_t(spark, data_dir, "features")), "sample_id"))
+    weights = FD.fit_fold_heads(samples, folds, steps, rate)
+    judged = FD.predict_held_out(samples.where("variant = 'orig'"), weights)
+    return judged.select("sample_id", "profile", "fold", "label", "pred")

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from facetable.operators import folds as FD
 from facetable.operators import heads as HD
 from facetable.plans import images as PI
 from facetable.plans import models as MD
@@ -103,3 +105,50 @@ def test_merge_predictions_is_idempotent(spark, sf001, tmp_path):
     want = MD.upsert_predictions(spark, sf001)
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
     assert again.exceptAll(want).count() == 0 and again.count() == want.count()
+
+
+def test_cross_validation_predicts_unseen_people(spark, sf001):
+    rows = MD.cross_validate_head(spark, sf001).toPandas()
+    want = duck(sf001).execute("""
+        SELECT count(DISTINCT sample_id) FROM features
+        WHERE vector IS NOT NULL AND len(list_filter(vector, lambda x: x IS NULL OR isnan(x))) = 0 AND sample_id LIKE 'train/%'
+    """).fetchone()[0]
+    assert 0 < len(rows) <= want and rows.sample_id.is_unique
+    assert (rows.groupby("profile").fold.nunique() == 1).all() and set(rows.fold) == set(range(5))
+    assert (rows.pred == rows.label).mean() >= 0.9
+
+
+def test_folds_are_even_in_each_stratum(spark):
+    people = spark.createDataFrame([(f"p{i}", None if i % 3 == 0 else i % 3) for i in range(100)], "path string, stratum int")
+    folds = FD.person_folds(people.repartition(3), seed=4)
+    sizes = folds.join(people.withColumnRenamed("path", "profile"), "profile").groupBy("stratum", "fold").count().toPandas()
+    for _, of in sizes.groupby("stratum", dropna=False):
+        assert len(of) == 5 and of["count"].max() - of["count"].min() <= 1
+    assert sorted(folds.collect()) == sorted(FD.person_folds(people.orderBy(F.desc("path")), seed=4).collect())
+
+
+def test_fold_heads_do_not_depend_on_their_own_fold(spark):
+    rng = np.random.default_rng(5)
+    rows = [(rng.normal(size=3).tolist(), int(rng.integers(0, 4)), i % 3) for i in range(60)]
+    # The same rows, but the vectors and labels of fold 1 are others.
+    changed = [(rng.normal(size=3).tolist(), 0, 1) if f == 1 else (v, y, f) for v, y, f in rows]
+    heads = [
+        FD.fit_fold_heads(spark.createDataFrame(r, "vector array<double>, label int, fold int").coalesce(1), 3, 4, num_classes=4)
+        for r in (rows, changed)
+    ]
+    assert (heads[0][1] == heads[1][1]).all() and not np.allclose(heads[0][0], heads[1][0])
+
+
+def test_fold_gradients_match_training_each_head_alone(spark):
+    rng = np.random.default_rng(6)
+    rows = [(rng.normal(size=3).tolist(), int(rng.integers(0, 4)), i % 3) for i in range(50)]
+    weights = rng.normal(size=(3, 4, 4))
+    table = spark.createDataFrame(rows, "vector array<double>, label int, fold int").repartition(4)
+    sums, used = FD._gradient_sums(table, weights)
+    for fold in range(3):
+        want = np.zeros((4, 4))
+        others = [(np.array([*v, 1.0]), y) for v, y, f in rows if f != fold]
+        for x, y in others:
+            p = np.exp(weights[fold] @ x)
+            want += np.outer(p / p.sum() - np.eye(4)[y], x)
+        assert used[fold] == len(others) and np.allclose(sums[fold], want)
