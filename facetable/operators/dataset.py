@@ -82,9 +82,9 @@ def _tree_variant(tree):
     return expr
 
 
-def labelled_candidates(image_files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
+def labelled_candidates(image_files: DataFrame, root: str = DATA_ROOT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Listed, non-empty image files of the original and copy trees, with the
-    parse status of their person folder."""
+    parse status of their person folder and the columns named in `keep`."""
     parts = _rel_parts(image_files, root)
     cand = parts.where(
         F.col("_tree").isin(list(P.TREES))
@@ -100,15 +100,17 @@ def labelled_candidates(image_files: DataFrame, root: str = DATA_ROOT) -> DataFr
         P.last_dot_stem(F.col("_file")).alias("stem"),
         L.folder_ok(F.col("_folder")).alias("folder_ok"),
         F.contains(F.col("_file"), F.lit(".")).alias("file_ok"),
+        *keep,
     ).withColumn("ok", F.col("folder_ok") & F.col("file_ok"))
 
 
-def labelled_files(image_files: DataFrame, root: str = DATA_ROOT, cuts=L.LABEL_AGE_CUTS) -> DataFrame:
-    """One labelled row per original or copy image whose folder parses."""
-    return label_candidates(labelled_candidates(image_files, root).where("ok"), cuts)
+def labelled_files(image_files: DataFrame, root: str = DATA_ROOT, cuts=L.LABEL_AGE_CUTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One labelled row per original or copy image whose folder parses, with the listing's
+    columns named in `keep`."""
+    return label_candidates(labelled_candidates(image_files, root, keep).where("ok"), cuts, keep)
 
 
-def label_candidates(cand: DataFrame, cuts=L.LABEL_AGE_CUTS) -> DataFrame:
+def label_candidates(cand: DataFrame, cuts=L.LABEL_AGE_CUTS, keep: tuple[str, ...] = ()) -> DataFrame:
     folder = F.col("profile")
     age = L.folder_age(folder)
     g = L.gender_code(L.folder_field(folder, 1))
@@ -124,6 +126,7 @@ def label_candidates(cand: DataFrame, cuts=L.LABEL_AGE_CUTS) -> DataFrame:
         b.alias("age_band"),
         m.alias("mask_code"),
         L.class_label(m, g, b).alias("label"),
+        *keep,
     )
 
 

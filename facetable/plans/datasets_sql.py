@@ -156,6 +156,17 @@ SELECT sample_id, profile, variant, stem, age, gender_code, age_band, mask_code,
 FROM coded
 """
 
+# People are counted exactly, as the job's sketches do for up to 16,384 people.
+DATASET_GROWTH_SQL = f"""
+WITH f AS (
+  SELECT CAST(modificationTime AS DATE) AS day, l.label, l.profile
+  FROM ({LABELLED_FILES_SQL}) l JOIN image_files i ON ends_with(i.path, '/' || l.sample_id)
+), d AS (SELECT day, label, count(*) AS n_new FROM f GROUP BY ALL)
+SELECT d.day, d.label, any_value(d.n_new) AS n_new, count(*) AS n_images, count(DISTINCT f.profile) AS n_people_approx
+FROM d JOIN f ON f.label = d.label AND f.day <= d.day
+GROUP BY d.day, d.label
+"""
+
 INGEST_PROFILES_SQL = """
 WITH r AS (SELECT DISTINCT id, gender, race, age, path FROM profiles),
 ok AS (SELECT * FROM r WHERE len(string_split(path, '_')) = 4 AND regexp_matches(string_split(path, '_')[4], '^[0-9]+$')),

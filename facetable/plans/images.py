@@ -77,18 +77,24 @@ def make_variants(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
     return IM.make_variants(_spread_images(spark, data_dir), seed)
 
 
+def _copy_sources(spark: SparkSession, data_dir: str, min_age: int, root: str) -> DataFrame:
+    """Original images of people aged `min_age`+, found by a row-local test of their path, so
+    that no other pixels are shuffled."""
+    originals = F.col("origin").startswith(image_root(root) + "train/images/")
+    aged = folder_age(segment(F.col("origin"), -2)) >= F.lit(min_age)
+    return IM.load_images(spread(_images(spark, data_dir).where(originals & aged)))
+
+
 def oversample_images(spark: SparkSession, data_dir: str, seed: int = 0, extra_copies: bool = False,
                       min_age: int = 60, root: str = DATA_ROOT) -> DataFrame:
-    """The copies of every original image of people aged `min_age`+. Images are cut
-    to original-tree files of such people by a row-local test of their path before
-    anything is shuffled, so only their pixels move to the join with the plan."""
+    """The copies of every original image of people aged `min_age`+."""
     plan = DS.oversample_plan(spark, data_dir, min_age=min_age, seed=seed, root=root, extra_copies=extra_copies)
-    raw = _images(spark, data_dir)
-    folder = segment(F.col("origin"), -2)
-    candidates = raw.where(
-        F.col("origin").startswith(image_root(root) + "train/images/") & (folder_age(folder) >= F.lit(min_age))
-    )
-    return IM.oversample_images(plan, IM.load_images(spread(candidates)))
+    return IM.oversample_images(plan, _copy_sources(spark, data_dir, min_age, root))
+
+
+def missing_copies(spark: SparkSession, data_dir: str, missing: DataFrame, min_age: int = 60, root: str = DATA_ROOT) -> DataFrame:
+    """The copies of the given rows of the oversampling plan."""
+    return IM.oversample_images(missing, _copy_sources(spark, data_dir, min_age, root))
 
 
 def sample_tensors(spark: SparkSession, data_dir: str, root: str = DATA_ROOT, training_only: bool = False) -> DataFrame:

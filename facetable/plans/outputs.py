@@ -7,15 +7,19 @@ table in the same way and return the table as it stands after the merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetable.operators import ensembles as E
+from facetable.operators import growth as G
 from facetable.operators import logs as LG
 from facetable.plans import datasets, images, models, runs
 from facetable.session import work_dir
-from facetable.sources.sinks import merge_by_key, write_ordered_csv
-from facetable.sources.tables import read_table
+from facetable.sources.sinks import merge_by_key, path_exists, write_ordered_csv
+from facetable.sources.tables import DATA_ROOT, read_table
 
 
 def _store(df: DataFrame, name: str, out_dir: str | None, *partitions: str) -> DataFrame:
@@ -109,3 +113,57 @@ def training_batches(spark: SparkSession, data_dir: str, out_dir: str | None = N
     dealt = rows.repartitionByRange("split", "epoch", "batch_id").sortWithinPartitions("split", "epoch", "batch_id", "pos")
     dealt.write.partitionBy("split", "epoch").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def dataset_growth(spark: SparkSession, data_dir: str, table: str | None = None, since: datetime.date | None = None,
+                   root: str = DATA_ROOT) -> DataFrame:
+    """People and photos of each class by day, from the stored summaries of all days.
+
+    Only files from the day `since` on are read, and the summaries of their days are written
+    anew. By default that is the last stored day, whose files may not have been complete. To
+    take in late files of earlier days, name the first of them."""
+    table = table or work_dir(spark, "growth")
+    summaries = spark.read.schema(f"{G.SUMMARY_SCHEMA}, version int")
+    version = 0
+    if path_exists(spark, table):
+        last = summaries.parquet(table).agg(F.max("day").alias("day"), F.max("version").alias("version")).first()
+        since, version = since or last["day"], 0 if last["version"] is None else last["version"] + 1
+    files = read_table(spark, data_dir, "image_files")
+    if since:
+        start = datetime.datetime.combine(since, datetime.time(), datetime.timezone.utc)
+        files = files.where(F.col("modificationTime") >= F.lit(start))
+    days = G.daily_summary(files, root).withColumn("version", F.lit(version))
+    days.hint("rebalance", "day").write.mode("append").partitionBy("day", "version").parquet(table)
+    newest = F.max("version").over(Window.partitionBy("day"))
+    return G.growth_report(summaries.parquet(table).withColumn("newest", newest).where("version = newest"))
+
+
+def refresh_copies(spark: SparkSession, data_dir: str, trees: str | None = None, seed: int = 0, min_age: int = 60,
+                   root: str = DATA_ROOT) -> DataFrame:
+    """Make the planned oversampling copies that neither the listing nor the stored trees have,
+    and add them to the trees. Returns every planned copy with what was done: 'kept',
+    'written' (with its pixels) or 'unreadable', if its source did not decode.
+
+    Without missing copies no image is read."""
+    trees = trees or work_dir(spark, "copies")
+    plan = datasets.oversample_plan(spark, data_dir, min_age, seed, root).where("source_path IS NOT NULL")
+    if path_exists(spark, trees):
+        stored = spark.read.parquet(trees).select("out_path", F.lit(True).alias("stored"))
+        plan = plan.join(stored, "out_path", "left").withColumn("exists", F.col("exists") | F.col("stored").isNotNull()).drop("stored")
+    # Stored apart by `exists`, so that Spark knows how few copies are missing and can send
+    # their list to the images instead of moving the pixels.
+    plan = _store(plan, "copy_plan", None, "exists")
+    missing = plan.where("NOT exists")
+    named = ["out_path", "variant", "source_path"]
+    pixels = "height int, width int, bgr binary"
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("height", "int"), ("width", "int"), ("bgr", "binary"))]
+    kept = plan.where("exists").select(*named, F.lit("kept").alias("action"), *nothing)
+    if missing.isEmpty():
+        return kept
+    run = uuid.uuid4().hex
+    copies = images.missing_copies(spark, data_dir, missing, min_age, root).select(*named, "height", "width", "bgr")
+    copies.withColumn("run", F.lit(run)).write.mode("append").partitionBy("variant", "run").parquet(trees)
+    schema = f"out_path string, source_path string, {pixels}, variant string, run string"
+    written = spark.read.schema(schema).parquet(trees).where(F.col("run") == run)
+    unreadable = missing.join(written.select("out_path"), "out_path", "left_anti").select(*named, F.lit("unreadable").alias("action"), *nothing)
+    return kept.unionByName(unreadable).unionByName(written.select(*named, F.lit("written").alias("action"), "height", "width", "bgr"))

@@ -48,6 +48,11 @@ def bucket_versions(spark: SparkSession, table_path: str) -> dict[int, int]:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _jvm, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def current_version(spark: SparkSession, table_path: str) -> int | None:
     """The newest version number over all buckets, or None for no table."""
     v = bucket_versions(spark, table_path)

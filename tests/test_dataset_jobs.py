@@ -2,9 +2,11 @@
 table with nulls, repeats and dirty values."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetable.plans import datasets as D
 from facetable.plans import datasets_sql as Q
+from facetable.plans import outputs as O
 
 from oracle import assert_same, duck
 
@@ -33,6 +35,7 @@ CASES = [
     ("assign_batches", D.assign_batches, Q.ASSIGN_BATCHES_SQL),
     ("oversample_plan", D.oversample_plan, Q.OVERSAMPLE_PLAN_SQL),
     ("labelled_quarantine", D.labelled_quarantine, Q.LABELLED_QUARANTINE_SQL),
+    ("dataset_growth", O.dataset_growth, Q.DATASET_GROWTH_SQL),
     ("profile_quarantine", D.profile_quarantine, Q.PROFILE_QUARANTINE_SQL),
 ]
 
@@ -42,3 +45,21 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_growth_adds_days_without_reading_earlier_ones(spark, sf001, tmp_path):
+    """Days arrive one listing at a time, and the second listing holds only its own day and the
+    last stored one. The report equals that of all files at once."""
+    files = spark.read.parquet(f"{sf001}/image_files.parquet")
+    days = [r[0] for r in files.select(F.to_date("modificationTime")).distinct().orderBy(F.to_date("modificationTime")).collect()]
+    assert len(days) > 2
+    day = F.to_date("modificationTime")
+    middle = days[len(days) // 2]
+    files.where(day <= middle).write.parquet(str(tmp_path / "first/image_files.parquet"))
+    files.where(day >= middle).write.parquet(str(tmp_path / "second/image_files.parquet"))
+    table = str(tmp_path / "growth")
+    early = O.dataset_growth(spark, str(tmp_path / "first"), table).collect()
+    grown = O.dataset_growth(spark, str(tmp_path / "second"), table).collect()
+    again = O.dataset_growth(spark, str(tmp_path / "second"), table).collect()
+    assert set(early) <= set(grown) and sorted(grown) == sorted(again)
+    assert sorted(grown) == sorted(O.dataset_growth(spark, sf001).collect())

@@ -1,6 +1,8 @@
 """Pixel jobs: exact steps checked against slow scalar versions written here,
 identities of the geometric steps, and the laws of the augmentation plans."""
 
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -215,3 +217,33 @@ def test_training_batches_hold_whole_batches_in_one_file(spark, sf001):
     same = {r.split: r for r in same.collect()}
     assert same["valid"].same == 1 and abs(same["train"].same - 0.49) < 0.08
     assert sum(r.n for r in same.values()) == rows.count() == rows.select("split", "epoch", "sample_id").distinct().count()
+
+
+def test_missing_copies_are_made_once(spark, sf001, tmp_path):
+    from facetable.plans import datasets as DS
+    from facetable.plans import outputs
+
+    # The listing lacks the copies of one tree.
+    for name in ("profiles", "images"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    listing = spark.read.parquet(f"{sf001}/image_files.parquet")
+    listing.where("NOT contains(path, '60HFRotaten45')").write.parquet(str(tmp_path / "image_files.parquet"))
+    folder, trees = str(tmp_path), str(tmp_path / "trees")
+    plan = {r.out_path: r for r in DS.oversample_plan(spark, folder).where("source_path IS NOT NULL").collect()}
+    loaded = {r.path: r for r in PI.load_images(spark, folder).collect()}
+    first = {r.out_path: r for r in outputs.refresh_copies(spark, folder, trees).collect()}
+    assert set(first) == set(plan)
+    for path, r in first.items():
+        source = loaded.get(r.source_path)
+        assert r.action == ("kept" if plan[path].exists else "written" if source else "unreadable")
+        assert r.variant == plan[path].variant and r.source_path == plan[path].source_path
+        if r.action != "written":
+            assert r.height is None and r.width is None and r.bgr is None
+    written = [r for r in first.values() if r.action == "written"]
+    assert written
+    for r in written[:10]:
+        source = loaded[r.source_path]
+        image = np.frombuffer(source.bgr, np.uint8).reshape(source.height, source.width, 3)
+        assert bytes(r.bgr) == K.mirror(K.rotate(image, plan[r.out_path].angle)).tobytes()
+    again = outputs.refresh_copies(spark, folder, trees).groupBy("action").count().collect()
+    assert "written" not in {r.action for r in again} and sum(r["count"] for r in again) == len(plan)
