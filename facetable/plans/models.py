@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from facetable.operators import folds as FD
 from facetable.operators import heads as HD
 from facetable.operators import logs as LG
+from facetable.operators import parts as PT
 from facetable.plans import datasets as DS
 from facetable.session import materialize, work_dir
 from facetable.sources.tables import DATA_ROOT, read_table
@@ -137,3 +138,17 @@ def cross_validate_head(spark: SparkSession, data_dir: str, folds: int = 5, seed
     weights = FD.fit_fold_heads(samples, folds, steps, rate)
     judged = FD.predict_held_out(samples.where("variant = 'orig'"), weights)
     return judged.select("sample_id", "profile", "fold", "label", "pred")
+
+
+def train_part_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation samples with the answers of separate mask, gender and age heads, the class
+    these make together, and the answer of one head for all classes. The four heads and their
+    accuracy are written to `out_dir`."""
+    out = out_dir or work_dir(spark, "part_heads")
+    samples = materialize(labelled_vectors(spark, data_dir))
+    heads = PT.fit_part_heads(samples)
+    for name, (weights, biases) in heads.items():
+        HD.head_table(spark, weights, biases, name).write.parquet(f"{out}/heads/{name}")
+    answered = materialize(PT.answer_parts(samples.where("split = 'valid'"), heads).drop("vector"))
+    PT.part_accuracy(answered).write.parquet(f"{out}/accuracy")
+    return answered.select("sample_id", "label", "mask", "gender", "age_band", "pred", "single_pred")

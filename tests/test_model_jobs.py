@@ -152,3 +152,17 @@ def test_fold_gradients_match_training_each_head_alone(spark):
             p = np.exp(weights[fold] @ x)
             want += np.outer(p / p.sum() - np.eye(4)[y], x)
         assert used[fold] == len(others) and np.allclose(sums[fold], want)
+
+
+def test_part_heads_make_up_the_class(spark, sf001, tmp_path):
+    out = str(tmp_path / "parts")
+    rows = MD.train_part_heads(spark, sf001, out).toPandas()
+    valid = MD.labelled_vectors(spark, sf001).where("split = 'valid'").select("sample_id", "label").toPandas()
+    assert sorted(zip(rows.sample_id, rows.label)) == sorted(zip(valid.sample_id, valid.label))
+    assert (rows.pred == rows["mask"] * 6 + rows.gender * 3 + rows.age_band).all()
+    assert (rows.pred == rows.label).mean() >= 0.7 and (rows.single_pred == rows.label).mean() >= 0.9
+    accuracy = spark.read.parquet(f"{out}/accuracy").first()
+    assert accuracy.pred == pytest.approx((rows.pred == rows.label).mean())
+    assert accuracy.gender == pytest.approx((rows.gender == rows.label % 6 // 3).mean())
+    sizes = {name: spark.read.parquet(f"{out}/heads/{name}").count() for name in ("mask", "gender", "age_band", "single_pred")}
+    assert sizes == {"mask": 3, "gender": 2, "age_band": 3, "single_pred": 18}
