@@ -29,27 +29,28 @@ from facetable.operators import history as H
 from facetable.operators import logs as LG
 from facetable.operators import metrics as M
 from facetable.session import work_dir
-from facetable.sources.sinks import merge_by_key, read_current
+from facetable.sources.sinks import merge_by_key, path_exists, read_current
 from facetable.sources.tables import DATA_ROOT, read_table
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files of table `name` in `folder` as a stream: `<name>.parquet` itself
-    or files landing under `<folder>/<name>/`."""
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema if _exists(spark, f"{folder}/{name}.parquet") else \
-        spark.read.parquet(f"{folder}/{name}").schema
-    reader = spark.readStream.schema(schema)
+    """The files of table `name` in `folder` as a stream: `<name>.parquet`, one file or a
+    folder of files, or else files landing under `<folder>/<name>/`."""
+    table = f"{folder}/{name}.parquet"
+    if not path_exists(spark, table):
+        table = f"{folder}/{name}"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _exists(spark, f"{folder}/{name}.parquet"):
+    if _is_file(spark, table):
+        # A stream reads folders: a single file is picked out of its own.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(f"{folder}/{name}")
+    return reader.parquet(table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
 
 
 def _newest(key: list[str]) -> Callable[[DataFrame], DataFrame]:

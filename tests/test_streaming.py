@@ -1,8 +1,10 @@
 """Streams fed in shuffled parts over two runs (a stop and a restart) end with
 the same table as the batch job over the whole input."""
 
+import json
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -84,3 +86,29 @@ def test_stream_restart_matches_batch(spark, odd, name, table):
         _same(acc.join(ce, ["run_id", "epoch", "phase"]), J.read_result(spark, out))
     else:
         _same(MD.eval_submission(spark, odd), J.read_result(spark, out))
+
+
+def _store(spark, folder, name, rows, schema):
+    """Store made-up rows as a folder `<name>.parquet` of three files."""
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+
+
+METRICS = "run_id string, epoch int, phase string, batch_id long, metric string, value double, n long, logged_at timestamp"
+
+
+def _metric_rows():
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    return [
+        (run, epoch, phase, b, "loss", 1.0 / (epoch + b + len(phase)), 4 + b, at)
+        for run in ("a", "b") for epoch in (1, 2, 3) for phase in ("train", "valid") for b in range(2)
+    ]
+
+
+def test_early_stop_streams_a_table_of_several_files(spark, tmp_path):
+    _store(spark, tmp_path, "batch_metrics", _metric_rows(), METRICS)
+    config = json.dumps({"trainer": {"epochs": 3, "save_period": 1, "monitor": "min val_loss", "early_stop": 2}})
+    runs = [(run, datetime(2026, 2, 1, tzinfo=timezone.utc), config) for run in ("a", "b")]
+    _store(spark, tmp_path, "run_configs", runs, "run_id string, started_at timestamp, config string")
+    found = J.stream_early_stop(spark, str(tmp_path))
+    assert found.count() == 2
+    _same(R.run_monitor(spark, str(tmp_path)), found)
