@@ -112,3 +112,10 @@ def test_early_stop_streams_a_table_of_several_files(spark, tmp_path):
     found = J.stream_early_stop(spark, str(tmp_path))
     assert found.count() == 2
     _same(R.run_monitor(spark, str(tmp_path)), found)
+
+
+def test_epoch_history_streams_a_table_of_several_files(spark, tmp_path):
+    _store(spark, tmp_path, "batch_metrics", _metric_rows(), METRICS)
+    found = J.stream_epoch_history(spark, str(tmp_path))
+    assert found.count() == 6
+    _same(R.epoch_history(spark, str(tmp_path)), found)
