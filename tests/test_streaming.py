@@ -119,3 +119,13 @@ def test_epoch_history_streams_a_table_of_several_files(spark, tmp_path):
     found = J.stream_epoch_history(spark, str(tmp_path))
     assert found.count() == 6
     _same(R.epoch_history(spark, str(tmp_path)), found)
+
+
+def test_labelled_files_streams_a_table_of_several_files(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    folder = "file:/mnt/face_mask/input/train/images"
+    rows = [(f"{folder}/00000{i}_male_Asian_{20 + i}/mask{k}.jpg", at, 9) for i in range(4) for k in (1, 2)]
+    _store(spark, tmp_path, "image_files", rows, "path string, modificationTime timestamp, length long")
+    found = J.stream_labelled_files(spark, str(tmp_path))
+    assert found.count() == 8
+    _same(DS.labelled_files(spark, str(tmp_path)), found)
