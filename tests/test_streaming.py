@@ -129,3 +129,17 @@ def test_labelled_files_streams_a_table_of_several_files(spark, tmp_path):
     found = J.stream_labelled_files(spark, str(tmp_path))
     assert found.count() == 8
     _same(DS.labelled_files(spark, str(tmp_path)), found)
+
+
+def test_score_metrics_streams_a_table_of_several_files(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    rows = [
+        ("a", epoch, "valid", 0, f"photo{i}", i, [float(k == i * epoch) for k in range(18)], None, None, at)
+        for epoch in (1, 2) for i in range(9)
+    ]
+    _store(spark, tmp_path, "scores", rows, "run_id string, epoch int, phase string, batch_id long, sample_id string, "
+           "label int, logits array<float>, label_b int, lam double, logged_at timestamp")
+    found = J.stream_score_metrics(spark, str(tmp_path))
+    assert found.count() == 2
+    ce = R.cross_entropy(spark, str(tmp_path)).select("run_id", "epoch", "phase", "cross_entropy")
+    _same(R.accuracy(spark, str(tmp_path)).join(ce, ["run_id", "epoch", "phase"]), found)
