@@ -8,9 +8,9 @@ following bands, and each is compared with the next ones that are in another cla
 grow in proportion to the size of a bucket. Pairs are checked on their full shingle sets, and
 linked documents form classes.
 
-On request the search goes on until no pair of a bucket across classes is unchecked. Groups
-that hang together need few more pairs for that; a bucket of documents that are all unlike each
-other takes all its pairs.
+Documents of buckets that still hold pairs across classes are then joined on the rarest shingles
+of their sets. That finds every similar pair among them, and documents that share no more than
+common passages do not meet.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from facetable.session import ship_package
 
 _PIECE = 1 << 20
 _PARTS = 256
-_TURNS = 1 << 20
 
 
 def shingle_sets(batch: pa.RecordBatch, words: int, counted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -180,43 +179,46 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(classes.join(labels, "class", "left").select("key", F.coalesce("next", "class").alias("class")), "classes")
 
 
-def _open_buckets(entries: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those entries (value, key) whose bucket holds several classes, with their class, the
-    size of the bucket and the key's turn to lead."""
-    rows = entries.select("value", "key").join(classes, "key")
-    buckets = rows.groupBy("value").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    rows = rows.join(buckets.where("low <> high").select("value", "n"), "value")
-    return stored(rows.withColumn("turn", F.pmod(F.xxhash64("key"), F.lit(_TURNS))), "open-buckets")
+def _as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "shingles", _PIECE):
+        data, ends = text_buffer(batch.column("shingles"))
+        lists = pa.ListArray.from_arrays(pa.array((ends // 8).astype(np.int32)), pa.array(data.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([*batch.select(["key", "class", "size"]).columns, lists], names=["key", "class", "size", "shingles"])
 
 
-def _led_pairs(entries: DataFrame, turn: int) -> DataFrame:
-    """Pairs (left < right) across the classes of a bucket with a leader: any key whose turn
-    is below `turn`, and the key that meets most others in all its buckets."""
-    meets = entries.groupBy("key").agg(F.sum("n").alias("meets"))
-    central = entries.join(meets, "key").groupBy("value").agg(F.max_by(F.struct("key", "class"), F.struct("meets", "key")).alias("leader"))
-    leaders = entries.where(F.col("turn") < turn).select("value", F.struct("key", "class").alias("leader")).union(central)
-    pairs = entries.join(leaders, "value").where(F.col("class") != F.col("leader.class"))
-    return pairs.select(F.least("key", "leader.key").alias("left"), F.greatest("key", "leader.key").alias("right")).distinct()
-
-
-def complete_classes(classes: DataFrame, entries: DataFrame, checked: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Classes (key, class) once every pair that shares a bucket is in one class or has been
-    compared. `entries` has rows of (value, key), `checked` the pairs compared before."""
-    turn = 0
-    while turn < _TURNS:
-        entries = _open_buckets(entries, classes)
-        largest = entries.agg(F.max("n")).first()[0]
-        if not largest:
-            break
-        # About eight leaders in the largest bucket, then eight times as many each round.
-        turn = min(_TURNS, max(8 * turn, 8 * _TURNS // largest))
-        pairs = stored(_led_pairs(entries, turn).join(checked, ["left", "right"], "left_anti"), "led-pairs")
-        links = stored(similar_pairs(pairs, sets, similarity), "similar-pairs")
-        if links.limit(1).count():
-            classes = _merged(classes, links)
-        # Who has led is compared with all others.
-        entries, checked = entries.where(F.col("turn") >= turn), checked.union(pairs)
-    return classes
+def remaining_documents(entries: DataFrame, classes: DataFrame, neighbours: int) -> DataFrame:
+    """Documents (key, class) with a bucket that holds several classes and is too large for
+    its documents and their next `neighbours` ones to make up all its pairs."""
+    rows = entries.where(F.col("n") > neighbours + 1).select("value", "key").join(classes, "key")
+    mixed = rows.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return rows.join(mixed.select("value"), "value").select("key", "class").distinct()
+
+
+def prefix_pairs(docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs across the classes of `docs` (key, class), among them every pair with a similarity
+    of `similarity` or more.
+
+    The shingles of a set are put in one order for all sets: first those that only one class
+    has, then from rare to common. From the first shingle that two sets share, each must have
+    at least as many left as the sets need in common. So only the beginnings of sets are
+    joined, and a set with too many shingles of its own joins nothing.
+    """
+    lists = sets.join(docs, "key").select("key", "class", "size", "shingles").mapInArrow(_as_lists, "key long, class long, size long, shingles array<long>")
+    lists = lists.withColumn("set", F.xxhash64("shingles"))
+    elements = lists.select("key", "class", "size", "set", F.explode("shingles").alias("shingle"))
+    shared = elements.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    order = Window.partitionBy("key", "set").orderBy(F.desc("n"), "shingle")
+    ranked = elements.join(shared.where("low <> high").select("shingle", "n"), "shingle").withColumn("left", F.dense_rank().over(order))
+    # Of a similar pair, the larger set shares this part of its shingles and the smaller one more.
+    larger = ranked.where(F.col("left") >= similarity * F.col("size") - 1e-6)
+    larger = stored(larger.select("key", "class", "size", "left", "shingle"), "set-beginnings")
+    smaller = larger.where(F.col("left") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6)
+    a, b = larger.alias("a"), smaller.alias("b")
+    common = F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & (F.col("a.size") >= F.col("b.size")) & common)
+    pairs = stored(_ordered(met.select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))), "prefix-pairs")
+    discard(larger)
+    return pairs
 
 
 def near_duplicate_classes(
@@ -227,7 +229,7 @@ def near_duplicate_classes(
     bands: int = 24,
     rows: int = 4,
     neighbours: int = 2,
-    exhaustive: bool = False,
+    exhaustive: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -239,10 +241,9 @@ def near_duplicate_classes(
     Texts with the same words are always one class; a text with fewer than `words` words is
     one shingle; a text without words is a class of its own. Null ids count as one id that
     comes before all others. A pair at a similarity of 0.8 is missed by all 24 bands of 4
-    with a chance of 3 in a million. A document that meets a similar one but is compared with
-    neither it nor another of its class stays apart; in groups of thousands of copies these are
-    fewer than 1 in 100. More `neighbours` find more of them, and `exhaustive` finds all, with
-    pairs that may grow with the square of a bucket of unlike documents.
+    with a chance of 3 in a million. All pairs that meet in a band count. With `exhaustive` off,
+    those that neither a central document nor `neighbours` next ones cover are left out, so that
+    a document that meets a similar one may stay apart.
     """
     ship_package(docs.sparkSession)
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_KEY)).alias("key")
@@ -262,7 +263,11 @@ def near_duplicate_classes(
     found = stored(similar_pairs(more, sets, similarity), "similar-pairs")
     classes = _merged(classes, found)
     if exhaustive:
-        classes = complete_classes(classes, entries, pairs.union(more), sets, similarity)
+        rest = stored(remaining_documents(entries, classes, neighbours), "remaining-documents")
+        last = prefix_pairs(rest, sets, similarity)
+        late = stored(similar_pairs(last, sets, similarity), "similar-pairs")
+        classes = _merged(classes, late)
+        discard(rest, last, late)
     discard(entries, sets, pairs, links, more, found)
     classes = distinct.select("content", "key").join(classes, "key").select("content", "class")
     out = signed.select("key", "content").join(classes, "content", "left")

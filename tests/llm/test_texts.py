@@ -146,11 +146,29 @@ def test_near_copies_are_found_among_texts_with_shared_boilerplate(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = near_duplicates.near_duplicate_classes(docs, exhaustive=True).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i % 150 for i in range(300)}
-    # Without the search for every last pair, at least 99 of 100 documents are placed right.
     found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 150 for i in range(300)}
+    # Without the search for every last pair, at least 99 of 100 documents are placed right.
+    found = near_duplicates.near_duplicate_classes(docs, exhaustive=False).collect()
     assert sum(r.class_id == r.doc_id % 150 for r in found) >= 297
 
 
+def test_joined_beginnings_of_sets_hold_every_similar_pair(spark):
+    rng = random.Random(7)
+    common = range(60)
+    sets = [{*rng.sample(common, rng.randint(40, 60)), *rng.sample(range(100, 200), rng.randint(0, 4))} for _ in range(80)]
+    # 8 of 10 shingles in common, just enough; then texts that share half of their shingles.
+    sets += [set(range(300, 309)), {*range(300, 308), 309}]
+    sets += [{*range(400, 450), *range(1000 * i, 1000 * i + 50)} for i in range(1, 301)]
+    rows = [(i, len(x), bytearray(np.array(sorted(x), np.uint64).tobytes())) for i, x in enumerate(sets)]
+    stored = spark.createDataFrame(rows, "key long, size long, shingles binary")
+    apart = spark.range(len(sets)).select(F.col("id").alias("key"), F.col("id").alias("class"))
+    found = {(r.left, r.right) for r in near_duplicates.prefix_pairs(apart, stored, 0.8).collect()}
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if len(a & b) >= 0.8 * len(a | b)}
+    assert (80, 81) in similar and similar <= found
+    assert not any(j >= 82 for _, j in found)
+
+
 def test_pairs_grow_with_the_size_of_a_group(spark):
     rng = random.Random(6)
     for size in (100, 400):
