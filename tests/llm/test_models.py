@@ -201,3 +201,16 @@ def test_pipeline_drops_repeated_rows_and_leaks_without_an_id(spark, tmp_path):
     assert kept.count() == 4 and kept.distinct().count() == 4
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert left.count() == 4 and left.where("doc_id is null").count() == 0
+
+
+def test_pipeline_keeps_one_of_each_near_copy_among_texts_with_shared_passages(spark, tmp_path):
+    """Made-up documents: one long passage in all, and two versions of each document."""
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    shared = [f"word{rng.random()}" for _ in range(300)]
+    family = [shared + [f"own{rng.random()}" for _ in range(40)] for _ in range(150)]
+    again = [[f"new{rng.random()}" if i in at else w for i, w in enumerate(t)] for t in family for at in [rng.sample(range(340), 5)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(family + again)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == set(range(150))
