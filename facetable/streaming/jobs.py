@@ -43,8 +43,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_file(spark, table):
-        # A stream reads folders: a single file is picked out of its own.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+        # A stream takes a plain path for a folder, but a pattern may name a single file. The
+        # folder around it isn't searched, so the tables beside it may be stored in any way.
+        return reader.parquet(f"{folder}/{name}.parque[t]")
     return reader.parquet(table)
 
 

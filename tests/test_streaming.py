@@ -131,6 +131,20 @@ def test_labelled_files_streams_a_table_of_several_files(spark, tmp_path):
     _same(DS.labelled_files(spark, str(tmp_path)), found)
 
 
+def test_labelled_files_streams_a_single_file_beside_partitioned_tables(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    folder = "file:/mnt/face_mask/input/train/images"
+    rows = [(f"{folder}/00000{i}_male_Asian_{20 + i}/mask1.jpg", at, 9) for i in range(4)]
+    _store(spark, tmp_path / "made", "image_files", rows, "path string, modificationTime timestamp, length long")
+    table = pq.read_table(tmp_path / "made" / "image_files.parquet")
+    pq.write_table(table, tmp_path / "image_files.parquet", coerce_timestamps="us")
+    for name in ("visits", "uploads"):
+        spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(f"{tmp_path}/{name}.parquet")
+    found = J.stream_labelled_files(spark, str(tmp_path))
+    assert found.count() == 4
+    _same(DS.labelled_files(spark, str(tmp_path)), found)
+
+
 def test_score_metrics_streams_a_table_of_several_files(spark, tmp_path):
     at = datetime(2026, 2, 1, tzinfo=timezone.utc)
     rows = [
