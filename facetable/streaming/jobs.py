@@ -3,7 +3,7 @@
 Each job reads a table folder as a Structured Streaming file source and handles
 every micro-batch with `foreachBatch`:
 
-1. the batch's raw rows are stored under `raw/batch_id=<id>` (overwritten when a
+1. the batch's raw rows are stored under `raw/_micro_batch=<id>` (overwritten when a
    batch is replayed after a failure, so storage is exactly-once);
 2. the keys the batch touches are recomputed with the same batch job used for
    whole tables, over all stored raw rows of those keys (a semi-join), so late
@@ -89,13 +89,15 @@ def run_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Raw rows are stored by a hash bucket of the touched key, so a batch reads
-        # back only the buckets it touches (partition pruning), not all history.
-        batch.withColumn("_bucket", bucket(batch)).write.mode("overwrite").partitionBy("_bucket").parquet(
-            f"{out_dir}/raw/batch_id={batch_id}"
-        )
+        # back only the buckets it touches (partition pruning), not all history. The
+        # folders' names must not hide a column of the rows, such as a log's `batch_id`.
+        rows = batch.withColumn("_bucket", bucket(batch))
+        rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{out_dir}/raw/_micro_batch={batch_id}")
         keys = batch.select(*touched).distinct().cache()
         hit = [r["_b"] for r in keys.select(bucket(keys).alias("_b")).distinct().collect()]
-        raw = spark.read.parquet(f"{out_dir}/raw").where(F.col("_bucket").isin(hit)).drop("batch_id", "_bucket")
+        # The columns are given, as there may be no stored row yet to take them from.
+        stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/raw")
+        raw = stored.where(F.col("_bucket").isin(hit)).drop("_micro_batch", "_bucket")
         affected = raw.join(keys, touched, "left_semi")
         fresh = recompute(affected, batch_id).withColumn("_version", F.lit(batch_id).cast("long"))
         merge_by_key(spark, fresh, result, result_key, _newest(result_key), result_buckets)

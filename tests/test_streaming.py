@@ -121,6 +121,18 @@ def test_epoch_history_streams_a_table_of_several_files(spark, tmp_path):
     _same(R.epoch_history(spark, str(tmp_path)), found)
 
 
+def test_epoch_history_takes_a_file_without_rows_and_tells_equal_batches_apart(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    rows = [("a", 1, "train", b, "loss", value, 4, at) for b, value in enumerate((1.0, 1.0, 4.0))]
+    table = str(tmp_path / "batch_metrics.parquet")
+    for landed in ([], rows):
+        spark.createDataFrame(landed, METRICS).coalesce(1).write.mode("append").parquet(table)
+        J.epoch_history_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    found = J.read_result(spark, str(tmp_path / "out"))
+    assert [(r.run_id, r.epoch, r.Train_loss) for r in found.collect()] == [("a", 1, 2.0)]
+    _same(R.epoch_history(spark, str(tmp_path)), found)
+
+
 def test_labelled_files_streams_a_table_of_several_files(spark, tmp_path):
     at = datetime(2026, 2, 1, tzinfo=timezone.utc)
     folder = "file:/mnt/face_mask/input/train/images"
