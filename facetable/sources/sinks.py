@@ -5,6 +5,7 @@ A stored table is split into key buckets, and every bucket keeps versions:
 touch: it reads the newest version of those buckets, unions the new rows,
 re-applies the table's winner rule per key, and appends the next version of each
 touched bucket in one write job. Readers take the newest version of every bucket.
+A table that has had no rows yet keeps its columns in `<table>/empty/`.
 A failed write leaves nothing visible (the commit protocol publishes files only on
 success), and re-running a merge with the same rows gives the same table because
 the winner rule is a total order.
@@ -66,7 +67,10 @@ def _read_buckets(spark: SparkSession, table_path: str, chosen: dict[int, int])
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     v = bucket_versions(spark, table_path)
-    return None if not v else _read_buckets(spark, table_path, v).drop("_bucket")
+    if v:
+        return _read_buckets(spark, table_path, v).drop("_bucket")
+    empty = f"{table_path}/empty"
+    return spark.read.parquet(empty) if path_exists(spark, empty) else None
 
 
 def merge_by_key(
@@ -97,6 +101,8 @@ def merge_by_key(
         stored = _read_buckets(spark, table_path, old).drop("_bucket")
         rows = stored.unionByName(rows.select(*stored.columns))
     merged = winners(rows)
+    if not touched and not current:
+        merged.write.mode("append").parquet(f"{table_path}/empty")
     nxt = F.lit(0)
     for b in touched:
         nxt = F.when(F.col("_bucket") == b, F.lit(current.get(b, -1) + 1)).otherwise(nxt)

@@ -157,14 +157,38 @@ def test_labelled_files_streams_a_single_file_beside_partitioned_tables(spark, t
     _same(DS.labelled_files(spark, str(tmp_path)), found)
 
 
+SCORES = ("run_id string, epoch int, phase string, batch_id long, sample_id string, label int, logits array<float>, "
+          "label_b int, lam double, logged_at timestamp")
+
+
+def test_score_metrics_of_photos_without_labels_are_an_empty_table(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    rows = [("a", 1, "test", 0, f"photo{i}", None, [float(i)] * 18, None, None, at) for i in range(3)]
+    _store(spark, tmp_path, "scores", rows, SCORES)
+    found = J.stream_score_metrics(spark, str(tmp_path))
+    assert found.columns == ["run_id", "epoch", "phase", "n", "accuracy", "cross_entropy"]
+    assert found.count() == 0
+
+
+def test_score_metrics_follow_labels_that_come_later(spark, tmp_path):
+    at = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # The same photo is scored in two batches, with equal answers.
+    later = [("a", 1, "valid", b, s, 0, [float(k == c) for k in range(18)], None, None, at) for b, s, c in ((0, "x", 0), (1, "x", 0), (1, "y", 3))]
+    table = str(tmp_path / "scores.parquet")
+    for landed in ([("a", 1, "valid", 0, "z", None, [0.0] * 18, None, None, at)], later):
+        spark.createDataFrame(landed, SCORES).write.mode("append").parquet(table)
+        J.score_metrics_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    found = J.read_result(spark, str(tmp_path / "out"))
+    assert [(r.n, round(r.accuracy, 6)) for r in found.collect()] == [(3, 0.666667)]
+
+
 def test_score_metrics_streams_a_table_of_several_files(spark, tmp_path):
     at = datetime(2026, 2, 1, tzinfo=timezone.utc)
     rows = [
         ("a", epoch, "valid", 0, f"photo{i}", i, [float(k == i * epoch) for k in range(18)], None, None, at)
         for epoch in (1, 2) for i in range(9)
     ]
-    _store(spark, tmp_path, "scores", rows, "run_id string, epoch int, phase string, batch_id long, sample_id string, "
-           "label int, logits array<float>, label_b int, lam double, logged_at timestamp")
+    _store(spark, tmp_path, "scores", rows, SCORES)
     found = J.stream_score_metrics(spark, str(tmp_path))
     assert found.count() == 2
     ce = R.cross_entropy(spark, str(tmp_path)).select("run_id", "epoch", "phase", "cross_entropy")
